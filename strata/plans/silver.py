@@ -89,7 +89,7 @@ SELECT {', '.join(CLIENT_COLUMNS)} FROM client_records WHERE status = 'active'
 """
 
 
-def _float_sql(col: str) -> str:
+def float_sql(col: str) -> str:
     t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     return (
         f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN "
@@ -101,8 +101,8 @@ def _float_sql(col: str) -> str:
     )
 
 
-LAT_SQL = _float_sql("lat")
-LON_SQL = _float_sql("lon")
+LAT_SQL = float_sql("lat")
+LON_SQL = float_sql("lon")
 
 SILVER_ADDRESSES_SQL = f"""
 SELECT client_id, address_id, neighborhood, coordinates, road, house_number, suburb, city_district,
