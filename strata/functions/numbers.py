@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign, digits with at most one decimal point, and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Infinity spelled `inf` or `infinity` with an optional sign, any case.
-INFINITY_PATTERN = r"^(?i)[+-]?(inf|infinity)$"
-# NaN in any case, without a sign.
-NAN_PATTERN = r"^(?i)nan$"
+# Accepted number text: an optional sign, digits with at most one decimal point and an optional
+# exponent; or `inf` / `infinity` with an optional sign; or `nan`; letters in any case.
+NUMBER_PATTERN = r"^(?i)([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?inf(inity)?|nan)$"
 
 
 def strip_space(text: Column) -> Column:
@@ -31,11 +28,7 @@ def parse_float_text(text: Column, to: str = "float") -> Column:
     latter with an optional sign) become NaN and infinity; anything else becomes null.
     """
     t = strip_space(text)
-    return (
-        F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(to))
-        .when(t.rlike(INFINITY_PATTERN), t.try_cast(to))
-        .when(t.rlike(NAN_PATTERN), F.lit(float("nan")).cast(to))
-    )
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(to))
 
 
 def is_finite(value: Column) -> Column:
@@ -44,8 +37,9 @@ def is_finite(value: Column) -> Column:
 
 
 def in_range(value: Column, limit: float) -> Column:
-    """True for a finite number within [-limit, limit]."""
-    return is_finite(value) & (value >= -limit) & (value <= limit)
+    """True for a finite number within [-limit, limit]; false for NaN, infinity or null (Spark
+    orders NaN above every number)."""
+    return F.coalesce(F.abs(value) <= limit, F.lit(False))
 
 
 def valid_lat_lon(lat: Column, lon: Column) -> Column:

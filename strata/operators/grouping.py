@@ -34,8 +34,9 @@ def smallest_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column], null_keys: bool = False) -> DataFrame:
     """One row per key: the row with the greatest `rank` tuple (compared left to right, a null
-    ranking below any value), ties broken by the greatest whole row, so the result is the same on
-    every run and for any partitioning. Rows with a null key are dropped unless `null_keys`."""
+    ranking below any value), ties broken by the greatest whole row compared column by column, so
+    the result is the same on every run and for any partitioning. Rows with a null key are dropped
+    unless `null_keys`."""
     cols = df.columns
     if not null_keys:
         for k in keys:

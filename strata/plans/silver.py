@@ -89,15 +89,17 @@ SELECT {', '.join(CLIENT_COLUMNS)} FROM client_records WHERE status = 'active'
 """
 
 
-def float_sql(col: str) -> str:
+def float_sql(col: str, sql_type: str = "FLOAT") -> str:
+    """DuckDB expression converting number text as `parse_float_text` does."""
     t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    top = "3.4028235677973366e38" if sql_type == "FLOAT" else "1.7976931348623157e308"
     return (
         f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN "
-        f"CASE WHEN abs(CAST({t} AS DOUBLE)) > 3.4028235677973366e38 "
-        f"THEN CAST(CASE WHEN CAST({t} AS DOUBLE) > 0 THEN 'inf' ELSE '-inf' END AS FLOAT) "
-        f"ELSE CAST({t} AS FLOAT) END "
-        f"WHEN regexp_full_match(lower({t}), '[+-]?(inf|infinity)') THEN CAST({t} AS FLOAT) "
-        f"WHEN lower({t}) = 'nan' THEN CAST('nan' AS FLOAT) END"
+        f"CASE WHEN abs(CAST({t} AS DOUBLE)) > {top} "
+        f"THEN CAST(CASE WHEN CAST({t} AS DOUBLE) > 0 THEN 'inf' ELSE '-inf' END AS {sql_type}) "
+        f"ELSE CAST({t} AS {sql_type}) END "
+        f"WHEN regexp_full_match(lower({t}), '[+-]?(inf|infinity)') THEN CAST({t} AS {sql_type}) "
+        f"WHEN lower({t}) = 'nan' THEN CAST('nan' AS {sql_type}) END"
     )
 
 
