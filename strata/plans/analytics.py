@@ -13,6 +13,7 @@ from strata.functions.text import (
     clean_text,
     normalize_category,
     normalize_email,
+    normalize_phone,
     normalize_postcode,
     normalize_state,
 )
@@ -25,7 +26,9 @@ from strata.plans.current import (
     current_clients,
     current_products,
 )
+from strata.operators.graph import connected_components
 from strata.plans.quality import package_elements
+from strata.workspace import ensure_checkpoint_dir
 from strata.plans.silver import LAT_SQL, LON_SQL, float_sql
 
 
@@ -525,3 +528,27 @@ t AS (SELECT regr_intercept(weight_kg, volume_l) AS a, regr_slope(weight_kg, vol
 SELECT id, package_pos, package_id, volume_l, t.a + t.b * volume_l AS predicted_weight_kg
 FROM el, t WHERE weight_kg IS NULL AND volume_l IS NOT NULL
 """
+
+
+def identity_links(clients: DataFrame) -> DataFrame:
+    """(client_id, link) rows: each non-null client id with its normalised email and phone."""
+    rows = clients.where(F.col("client_id").isNotNull())
+    emails = rows.select("client_id", F.concat(F.lit("email:"), normalize_email(F.col("email"))).alias("link"))
+    phones = rows.select("client_id", F.concat(F.lit("phone:"), normalize_phone(F.col("phone_number"))).alias("link"))
+    return emails.unionByName(phones).where(F.col("link").isNotNull())
+
+
+def client_identity_clusters(clients: DataFrame) -> DataFrame:
+    """Client ids of the same person, linked transitively through shared normalised emails or
+    phone numbers: one row per client in a cluster of two or more, with the cluster's smallest
+    client id and its size."""
+    comps = connected_components(identity_links(clients), "client_id", "link")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") >= 2)
+    return comps.join(sizes, "component").select(
+        F.col("node").alias("client_id"), F.col("component").alias("cluster_id"), "cluster_size"
+    )
+
+
+def run_client_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return client_identity_clusters(feeds.clients(spark, feed_dir))
