@@ -27,6 +27,7 @@ from strata.plans.current import (
     current_products,
 )
 from strata.operators.graph import connected_components
+from strata.operators.neighbors import k_nearest
 from strata.plans.quality import package_elements
 from strata.workspace import ensure_checkpoint_dir
 from strata.plans.silver import LAT_SQL, LON_SQL, float_sql
@@ -552,3 +553,19 @@ def client_identity_clusters(clients: DataFrame) -> DataFrame:
 def run_client_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return client_identity_clusters(feeds.clients(spark, feed_dir))
+
+
+def nearest_addresses(addresses: DataFrame, k: int = 5) -> DataFrame:
+    """For each standardised current address with coordinates and a city district, the `k`
+    nearest other addresses of the same district by great-circle distance."""
+    std = standardize_addresses(current_addresses(addresses)).where(
+        F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("city_district").isNotNull()
+    )
+    return k_nearest(std, "city_district", "address_id", "lat", "lon", k).select(
+        "address_id", "rank", "neighbor_id", "distance_km"
+    )
+
+
+def run_nearest_addresses(spark: SparkSession, feed_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return nearest_addresses(feeds.addresses(spark, feed_dir))
