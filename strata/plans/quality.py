@@ -371,3 +371,55 @@ SELECT id, first(price ORDER BY landed_at, price) AS first_price,
 FROM product_records WHERE id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
 GROUP BY id HAVING count(DISTINCT price) >= 2
 """
+
+
+PROFILED_TABLES = {"client_records": CLIENT_RECORDS, "address_records": ADDRESS_RECORDS,
+                   "product_records": PRODUCT_RECORDS}
+
+
+def profile_table(df: DataFrame, table_name: str, approx_rsd: float | None = None) -> DataFrame:
+    """One row per top-level column: rows, nulls and distinct non-null values (exact, or a
+    HyperLogLog++ estimate with relative standard deviation `approx_rsd`). All columns are profiled
+    in one aggregation over one scan."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in df.columns:
+        aggs.append(F.count(F.col(c)).alias(f"_n_{c}"))
+        if approx_rsd is None:
+            aggs.append(F.count_distinct(F.col(c)).alias(f"_d_{c}"))
+        else:
+            aggs.append(F.approx_count_distinct(F.col(c), approx_rsd).alias(f"_d_{c}"))
+    wide = df.agg(*aggs)
+    per_column = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), (F.col("_rows") - F.col(f"_n_{c}")).alias("null_count"),
+                 F.col(f"_d_{c}").cast("bigint").alias("distinct"))
+        for c in df.columns
+    ])
+    distinct_name = "distinct_count" if approx_rsd is None else "approx_distinct"
+    return wide.select(F.col("_rows").alias("row_count"), F.explode(per_column).alias("p")).select(
+        F.lit(table_name).alias("table_name"), "p.column_name", "row_count", "p.null_count",
+        F.col("p.distinct").alias(distinct_name),
+    )
+
+
+def feed_profile(spark: SparkSession, feed_dir: str, approx_rsd: float | None = None) -> DataFrame:
+    out = None
+    for table in PROFILED_TABLES:
+        part = profile_table(feeds.load_feed(spark, feed_dir, table), table, approx_rsd)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def run_feed_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return feed_profile(spark, feed_dir)
+
+
+def run_feed_profile_approx(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return feed_profile(spark, feed_dir, approx_rsd=0.01)
+
+
+FEED_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT {c}) AS distinct_count FROM {t}"
+    for t, schema in PROFILED_TABLES.items()
+    for c in schema.fieldNames()
+)
