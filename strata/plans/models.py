@@ -23,7 +23,7 @@ from strata.plans.analytics import standardize_addresses
 from strata.plans.current import current_addresses, current_products
 
 
-def delivery_zones(addresses: DataFrame, zones: int = 12, seed: int = 7, max_iter: int = 40) -> DataFrame:
+def delivery_zones(addresses: DataFrame, zones: int = 12, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """Each current address with usable coordinates assigned to one of `zones` compact zones:
     k-means on the coordinates projected to an approximately equal-distance plane (longitude scaled
     by the cosine of the mean latitude). Returns address_id, client_id, lat, lon, zone, the zone
@@ -38,13 +38,14 @@ def delivery_zones(addresses: DataFrame, zones: int = 12, seed: int = 7, max_ite
 
     scale = math.cos(math.radians(mean_lat))
     plane = pts.withColumn("x", F.col("lon") * scale).withColumn("y", F.col("lat"))
-    features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(plane)
+    features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(plane).persist()
     model = KMeans(k=zones, seed=seed, maxIter=max_iter, initMode="k-means||", featuresCol="features",
                    predictionCol="zone").fit(features)
     centres = model.clusterCenters()
     centre_lat = F.element_at(F.array(*[F.lit(float(c[1])) for c in centres]), F.col("zone") + 1)
     centre_lon = F.element_at(F.array(*[F.lit(float(c[0]) / scale) for c in centres]), F.col("zone") + 1)
     scored = model.transform(features)
+    features.unpersist()
     return scored.select(
         "address_id", "client_id", "lat", "lon", F.col("zone").cast("int").alias("zone"),
         centre_lat.alias("zone_lat"), centre_lon.alias("zone_lon"),

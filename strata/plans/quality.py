@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata import feeds
 from strata.functions.numbers import is_finite, parse_float_text, strip_space
@@ -377,34 +378,47 @@ PROFILED_TABLES = {"client_records": CLIENT_RECORDS, "address_records": ADDRESS_
                    "product_records": PRODUCT_RECORDS}
 
 
-def profile_table(df: DataFrame, table_name: str, approx_rsd: float | None = None) -> DataFrame:
-    """One row per top-level column: rows, nulls and distinct non-null values (exact, or a
-    HyperLogLog++ estimate with relative standard deviation `approx_rsd`). All columns are profiled
-    in one aggregation over one scan."""
+def _sketch_input(df: DataFrame, column: str) -> Column:
+    """A column as a sketchable value: strings and integers as they are, other types as text that
+    is equal exactly when the values are (JSON for arrays and structs)."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (T.StringType, T.LongType, T.IntegerType)):
+        return F.col(column)
+    if isinstance(dtype, (T.ArrayType, T.StructType)):
+        return F.when(F.col(column).isNotNull(), F.to_json(F.col(column)))
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(F.col(column))
+    return F.col(column).cast("string")
+
+
+def profile_table(df: DataFrame, table_name: str, approx_sketch_bits: int | None = None) -> DataFrame:
+    """One row per top-level column: rows, nulls and distinct non-null values, exact or estimated
+    with mergeable HyperLogLog sketches of 2^`approx_sketch_bits` buckets (about 0.8% relative
+    error at 14 bits). All columns are profiled in one aggregation over one scan."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in df.columns:
         aggs.append(F.count(F.col(c)).alias(f"_n_{c}"))
-        if approx_rsd is None:
+        if approx_sketch_bits is None:
             aggs.append(F.count_distinct(F.col(c)).alias(f"_d_{c}"))
         else:
-            aggs.append(F.approx_count_distinct(F.col(c), approx_rsd).alias(f"_d_{c}"))
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), approx_sketch_bits)).alias(f"_d_{c}"))
     wide = df.agg(*aggs)
     per_column = F.array(*[
         F.struct(F.lit(c).alias("column_name"), (F.col("_rows") - F.col(f"_n_{c}")).alias("null_count"),
                  F.col(f"_d_{c}").cast("bigint").alias("distinct"))
         for c in df.columns
     ])
-    distinct_name = "distinct_count" if approx_rsd is None else "approx_distinct"
+    distinct_name = "distinct_count" if approx_sketch_bits is None else "approx_distinct"
     return wide.select(F.col("_rows").alias("row_count"), F.explode(per_column).alias("p")).select(
         F.lit(table_name).alias("table_name"), "p.column_name", "row_count", "p.null_count",
         F.col("p.distinct").alias(distinct_name),
     )
 
 
-def feed_profile(spark: SparkSession, feed_dir: str, approx_rsd: float | None = None) -> DataFrame:
+def feed_profile(spark: SparkSession, feed_dir: str, approx_sketch_bits: int | None = None) -> DataFrame:
     out = None
     for table in PROFILED_TABLES:
-        part = profile_table(feeds.load_feed(spark, feed_dir, table), table, approx_rsd)
+        part = profile_table(feeds.load_feed(spark, feed_dir, table), table, approx_sketch_bits)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -414,7 +428,7 @@ def run_feed_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def run_feed_profile_approx(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return feed_profile(spark, feed_dir, approx_rsd=0.01)
+    return feed_profile(spark, feed_dir, approx_sketch_bits=14)
 
 
 FEED_PROFILE_SQL = "\nUNION ALL\n".join(
