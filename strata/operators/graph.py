@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.skew import salted_join
+from strata.operators.skew import hot_keys, salted_join
 
 
 def connected_components(edges: DataFrame, node: str = "node", link: str = "link", max_rounds: int = 10_000) -> DataFrame:
@@ -32,7 +32,10 @@ def connected_components(edges: DataFrame, node: str = "node", link: str = "link
             "node", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label")
         )
         targets = step.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = salted_join(step, targets, "label", "left").select(
+        # Popular labels are read from the previous round's stored labels, not from `step`, so the
+        # round is not evaluated again just to find them.
+        popular = hot_keys(labels, "label")
+        jumped = salted_join(step, targets, "label", "left", hot=popular).select(
             "node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label")
         ).checkpoint(eager=True)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from strata import feeds
 from strata.operators.grouping import latest_per_key
+from strata.operators.skew import hot_keys
 from strata.plans.gold import GOLD_ADDRESS_COLUMNS, gold_clients_address
 from strata.plans.silver import ADDRESS_COLUMNS, CLIENT_COLUMNS, LAT_SQL, LON_SQL, silver_addresses
 from strata.schemas import ADDRESS_RECORDS, CLIENT_RECORDS, PRODUCT_RECORDS
@@ -151,7 +152,10 @@ def gold_clients_address_current(client_records: DataFrame, address_records: Dat
     client's newest version is exactly 'active', else null client columns."""
     active = current_clients(client_records).where(F.col("status") == "active").select(*CLIENT_COLUMNS)
     addrs = silver_addresses(current_addresses(address_records).select(*ADDRESS_COLUMNS))
-    return gold_clients_address(active, addrs).select(*GOLD_ADDRESS_COLUMNS)
+    # Hot client ids are found on the raw rows (one cheap column scan) rather than on the merged
+    # state, which would evaluate the merge again; salting a superset of the hot keys is harmless.
+    hot = hot_keys(address_records.select("client_id"), "client_id")
+    return gold_clients_address(active, addrs, hot=hot).select(*GOLD_ADDRESS_COLUMNS)
 
 
 def run_gold_clients_address_current(spark: SparkSession, feed_dir: str) -> DataFrame:
