@@ -369,7 +369,7 @@ def run_package_weight_imputation(spark: SparkSession, feed_dir: str) -> DataFra
     return package_weight_imputation(feeds.products(spark, feed_dir))
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the feed tables.
+# SQL (DuckDB dialect) stating the same results over the feed tables.
 def _strip(col: str) -> str:
     return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
 

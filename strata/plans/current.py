@@ -184,7 +184,7 @@ def run_gold_products_current(spark: SparkSession, feed_dir: str) -> DataFrame:
     return gold_products_current(feeds.products(spark, feed_dir))
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the feed tables.
+# SQL (DuckDB dialect) stating the same results over the feed tables.
 CLIENT_ORDER_SQL = (
     "updated_at DESC NULLS LAST, landed_at DESC NULLS LAST, source_file DESC NULLS LAST, status DESC NULLS LAST, "
     + ", ".join(f"{c} DESC NULLS LAST" for c in CLIENT_RECORD_COLUMNS)

@@ -97,7 +97,7 @@ def run_sink_partitioned_table(spark: SparkSession, feed_dir: str, path: str | N
 
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the feed tables.
+# SQL (DuckDB dialect) stating the same results over the feed tables.
 SINK_CSV_SQL = """
 SELECT client_id, nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name,
        nullif(email, '') AS email, nullif(phone_number, '') AS phone_number, date_of_birth,

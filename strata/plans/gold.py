@@ -93,7 +93,7 @@ def run_gold_packages(spark: SparkSession, feed_dir: str, lake_dir: str | None =
     return spark.read.parquet(target).orderBy(F.asc_nulls_first("package_id"), F.asc_nulls_first("subpackage_id"))
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the feed tables.
+# SQL (DuckDB dialect) stating the same results over the feed tables.
 GOLD_CLIENTS_ADDRESS_SQL = f"""
 WITH c AS (SELECT * FROM client_records WHERE status = 'active'),
      a AS ({SILVER_ADDRESSES_SQL})

@@ -148,7 +148,7 @@ def run_full_refresh(spark: SparkSession, feed_dir: str, lake_dir: str | None =
     return full_refresh(spark, feed_dir, lake_dir or fresh_folder(spark, "lake"), table_format)
 
 
-# Reference SQL (DuckDB dialect) stating the same row counts over the feed tables.
+# SQL (DuckDB dialect) stating the same row counts over the feed tables.
 BRONZE_LAYER_SQL = """
 SELECT 'clients' AS table_name, count(*) AS row_count FROM client_records
 UNION ALL SELECT 'addresses', count(*) FROM address_records

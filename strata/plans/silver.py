@@ -83,7 +83,7 @@ def run_silver_products(spark: SparkSession, feed_dir: str) -> DataFrame:
     return silver_products(feeds.products(spark, feed_dir))
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the feed tables.
+# SQL (DuckDB dialect) stating the same results over the feed tables.
 SILVER_CLIENTS_SQL = f"""
 SELECT {', '.join(CLIENT_COLUMNS)} FROM client_records WHERE status = 'active'
 """

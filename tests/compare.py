@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with DuckDB running reference SQL over the
+"""Order-insensitive comparison of a Spark result with DuckDB running SQL that states the expected result over the
 same Parquet feed tables."""
 
 from __future__ import annotations
