@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from strata import feeds
 from strata.operators.grouping import latest_per_key
 from strata.operators.skew import hot_keys
-from strata.plans.gold import GOLD_ADDRESS_COLUMNS, gold_clients_address
-from strata.plans.silver import ADDRESS_COLUMNS, CLIENT_COLUMNS, LAT_SQL, LON_SQL, silver_addresses
+from strata.plans.gold import GOLD_ADDRESS_COLUMNS, gold_clients_address, gold_packages
+from strata.plans.silver import ADDRESS_COLUMNS, CLIENT_COLUMNS, LAT_SQL, LON_SQL, silver_addresses, silver_products
 from strata.schemas import ADDRESS_RECORDS, CLIENT_RECORDS, PRODUCT_RECORDS
 from strata.sinks.files import write_table
 from strata.workspace import ensure_checkpoint_dir, fresh_folder
@@ -244,3 +244,47 @@ SELECT 'prod-' || CAST(id AS VARCHAR) AS product_id, packages[1].name AS name, c
                                        'package_quantity': x.quantity}}) AS product_components
 FROM p WHERE len(packages) >= 1
 """
+
+
+def silver_products_current(product_records: DataFrame) -> DataFrame:
+    """Silver product rows over current state: one row per package element of each current
+    product, with the stable id 'prod-' plus the product number instead of a random one, so that
+    re-runs give the same ids."""
+    cur = current_products(product_records).withColumn("_pid", F.concat(F.lit("prod-"), F.col("id").cast("string")))
+    return silver_products(cur, stable_id_column=None, id_column="_pid")
+
+
+def run_silver_products_current(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return silver_products_current(feeds.products(spark, feed_dir))
+
+
+def run_gold_packages_current(spark: SparkSession, feed_dir: str, min_stock: int = 1000) -> DataFrame:
+    """The package catalogue built from the current products' package elements."""
+    return gold_packages(silver_products_current(feeds.products(spark, feed_dir)), min_stock)
+
+
+SILVER_PRODUCTS_CURRENT_SQL = f"""
+WITH p AS ({CURRENT_PRODUCTS_SQL}),
+el AS (SELECT id, category, price, currency, url, unnest(packages) AS pkg,
+              generate_subscripts(packages, 1) - 1 AS pos FROM p)
+SELECT 'prod-' || CAST(id AS VARCHAR) AS product_id, pkg.name AS name, category, pkg.typeName AS type_name,
+       pkg.measurements.dimensions.width AS width, pkg.measurements.dimensions.height AS height,
+       pkg.measurements.dimensions.length AS length, pkg.measurements.weight.value AS weight,
+       pkg.measurements.volume.value AS volume, pkg.quantity AS package_quantity, price, currency, url,
+       {{'package_id': pkg.itemNo, 'subpackage_id': pkg.subitemNo, 'package_quantity': pkg.quantity}}
+         AS product_components,
+       CAST(pos AS INTEGER) AS package_pos
+FROM el
+"""
+GOLD_PACKAGES_CURRENT_SQL = f"""
+WITH s AS ({SILVER_PRODUCTS_CURRENT_SQL}),
+r AS (SELECT product_components.package_id AS package_id, product_components.subpackage_id AS subpackage_id,
+             name, width, height, length, weight, volume,
+             row_number() OVER (PARTITION BY product_components.package_id, product_components.subpackage_id
+               ORDER BY name ASC NULLS FIRST, width ASC NULLS FIRST, height ASC NULLS FIRST, length ASC NULLS FIRST,
+                        weight ASC NULLS FIRST, volume ASC NULLS FIRST) AS rn
+      FROM s)
+SELECT package_id, subpackage_id, name, width, height, length, weight, volume, CAST(1000 AS INTEGER) AS stock_quantity
+FROM r WHERE rn = 1
+ORDER BY package_id ASC NULLS FIRST, subpackage_id ASC NULLS FIRST
+"""

@@ -32,16 +32,19 @@ def silver_addresses(addresses: DataFrame) -> DataFrame:
     )
 
 
-def silver_products(products: DataFrame, stable_id_column: str | None = None) -> DataFrame:
+def silver_products(products: DataFrame, stable_id_column: str | None = None, id_column: str | None = None) -> DataFrame:
     """One row per package element of each product row.
 
     `product_id` is 'prod-' plus a random UUID drawn once per product row, so a product's packages
     share it and identical rows get different ids; it is set in its own projection before the
     explode. With `stable_id_column`, the id is instead 'prod-' plus the MD5 of that column, which
-    the caller guarantees unique and non-null. Products with null or empty `packages` give no rows;
+    the caller guarantees unique and non-null; with `id_column`, that column is the id as it is.
+    Products with null or empty `packages` give no rows;
     a null element gives a row of nulls. `package_pos` is the 0-based position in the array.
     """
-    if stable_id_column is None:
+    if id_column is not None:
+        pid = F.col(id_column)
+    elif stable_id_column is None:
         pid = F.concat(F.lit("prod-"), F.expr("uuid()"))
     else:
         pid = F.concat(F.lit("prod-"), F.md5(F.col(stable_id_column).cast("string")))

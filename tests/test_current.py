@@ -36,3 +36,12 @@ def test_gold_clients_address_current_matches_sql(spark, sf001):
 
 def test_gold_products_current_matches_sql(spark, sf001):
     assert_same_rows(current.run_gold_products_current(spark, sf001), sf001, current.GOLD_PRODUCTS_CURRENT_SQL)
+
+
+def test_silver_products_current_matches_sql(spark, sf001):
+    assert_same_rows(current.run_silver_products_current(spark, sf001), sf001, current.SILVER_PRODUCTS_CURRENT_SQL)
+
+
+def test_gold_packages_current_matches_sql_in_order(spark, sf001):
+    assert_same_rows(current.run_gold_packages_current(spark, sf001), sf001, current.GOLD_PACKAGES_CURRENT_SQL,
+                     ordered=True)
