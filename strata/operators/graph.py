@@ -25,9 +25,15 @@ def connected_components(edges: DataFrame, node: str = "node", link: str = "link
         F.col("node").isNotNull() & F.col("link").isNotNull()
     ).distinct().checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    # Links shared by a large share of the nodes (one email used by many clients) are found once;
+    # their edges are salted when the links' labels are sent back to the nodes.
+    popular_links = hot_keys(edges, "link")
     for _ in range(max_rounds):
         link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        pulled = edges.join(link_label, "link").groupBy("node").agg(F.min("label").alias("pulled"))
+        pulled = (
+            salted_join(edges, link_label, "link", "inner", hot=popular_links)
+            .groupBy("node").agg(F.min("label").alias("pulled"))
+        )
         step = labels.join(pulled, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from strata import feeds
 from strata.functions.numbers import is_finite, parse_float_text, strip_space
 from strata.operators.rules import failed_rules, repeated_rows, validate
-from strata.operators.skew import salted_join
+from strata.operators.skew import hot_keys, salted_join
 from strata.plans.current import CURRENT_CLIENTS_SQL, current_clients
 from strata.plans.silver import LAT_SQL, LON_SQL, float_sql
 from strata.schemas import ADDRESS_RECORDS, CLIENT_RECORDS, PRODUCT_RECORDS
@@ -107,11 +107,9 @@ def orphan_addresses(addresses: DataFrame, clients: DataFrame) -> DataFrame:
         .groupBy(_lower_trim(F.col("client_id")).alias("_norm"))
         .agg(F.min("client_id").alias("near_match"))
     )
-    return (
-        orphans.withColumn("_norm", _lower_trim(F.col("client_id")))
-        .join(suggestions, "_norm", "left")
-        .select("address_id", "client_id", "near_match", "landed_at")
-    )
+    hot = hot_keys(addresses.select(_lower_trim(F.col("client_id")).alias("_norm")), "_norm")
+    return salted_join(orphans.withColumn("_norm", _lower_trim(F.col("client_id"))), suggestions, "_norm", "left",
+                       hot=hot).select("address_id", "client_id", "near_match", "landed_at")
 
 
 def run_orphan_addresses(spark: SparkSession, feed_dir: str) -> DataFrame:
