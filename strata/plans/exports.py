@@ -40,6 +40,13 @@ def run_sink_json(spark: SparkSession, feed_dir: str, folder: str | None = None)
     return read_table(spark, f"{base}/json", "json", GOLD_PRODUCTS, {"multiLine": "false"})
 
 
+def run_sink_parquet(spark: SparkSession, feed_dir: str, folder: str | None = None) -> DataFrame:
+    """Write silver clients as Parquet (replacing the folder) and read them back."""
+    target = folder or fresh_folder(spark, "clients-parquet")
+    write_table(silver_clients(feeds.clients(spark, feed_dir)), target)
+    return read_table(spark, target, "parquet", CLIENT_FIELDS)
+
+
 def run_sink_orc(spark: SparkSession, feed_dir: str, folder: str | None = None) -> DataFrame:
     target = folder or fresh_folder(spark, "addresses-orc")
     write_table(silver_addresses(feeds.addresses(spark, feed_dir)), target, "orc", "overwrite")

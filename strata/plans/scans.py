@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.schemas import ADDRESS_RECORDS
+from pyspark.sql import types as T
+
+from strata.schemas import ADDRESS_RECORDS, CLIENT_FIELDS
 from strata.sources.files import read_table
 
 
@@ -55,3 +57,19 @@ def read_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
         cols.append(F.try_variant_get(F.col("v"), f"$['{escaped}']", target).alias(name))
     keep = [c for c in records.columns if c != "v"]
     return records.select(*keep, *cols)
+
+
+def read_clients_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-file JSON client documents (one object or an array of objects per file) read under the
+    declared client schema: unknown fields are dropped, a value Spark cannot convert to its
+    declared type becomes null and the row is kept. Partition folders become columns."""
+    return read_table(spark, folder, "json", _with_partitions(CLIENT_FIELDS))
+
+
+def read_stored_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stored Parquet layer read under its declared schema; only the declared columns are read."""
+    return read_table(spark, path, "parquet", schema)
+
+
+def _with_partitions(fields):
+    return T.StructType(list(fields.fields) + [T.StructField("file_id", T.LongType())])
