@@ -174,7 +174,7 @@ def gold_products_current(product_records: DataFrame) -> DataFrame:
     )
     return cur.select(
         F.concat(F.lit("prod-"), F.col("id").cast("string")).alias("product_id"),
-        F.element_at("packages", 1)["name"].alias("name"),
+        F.try_element_at("packages", F.lit(1))["name"].alias("name"),
         "category", "url", "price", "currency",
         comps.alias("product_components"),
     )

@@ -174,7 +174,7 @@ def coordinates_consistency(addresses: DataFrame) -> DataFrame:
     lat = parse_float_text(F.col("lat"), "float").cast("double")
     lon = parse_float_text(F.col("lon"), "float").cast("double")
     c = F.col("coordinates")
-    e1, e2 = F.element_at(c, 1), F.element_at(c, 2)
+    e1, e2 = F.try_element_at(c, F.lit(1)), F.try_element_at(c, F.lit(2))
     cat = (
         F.when(c.isNull(), "missing_array")
         .when(F.size(c) < 2, "short_array")
