@@ -288,3 +288,41 @@ SELECT package_id, subpackage_id, name, width, height, length, weight, volume, C
 FROM r WHERE rn = 1
 ORDER BY package_id ASC NULLS FIRST, subpackage_id ASC NULLS FIRST
 """
+
+
+ADDRESS_HISTORY_COLUMNS = ["address_id", "valid_from", "valid_to", "is_current", "client_id", "road", "house_number",
+                           "postcode", "lat", "lon", "source_file"]
+
+
+def address_history(records: DataFrame) -> DataFrame:
+    """One row per address version: each distinct (address_id, landed_at), attributes from the row
+    the address upsert would pick among that landing's rows, valid until the address's next landing,
+    the latest flagged current. Versions are aggregated first, so the window sorts one address's
+    landing times, not its rows."""
+    versions = latest_per_key(records, ["address_id", "landed_at"], [F.col("source_file"), F.col("house_number")])
+    nxt = F.lead("landed_at").over(Window.partitionBy("address_id").orderBy("landed_at"))
+    return versions.select(
+        "address_id", F.col("landed_at").alias("valid_from"), nxt.alias("valid_to"), "client_id", "road",
+        "house_number", "postcode", "lat", "lon", "source_file",
+    ).withColumn("is_current", F.col("valid_to").isNull()).select(*ADDRESS_HISTORY_COLUMNS)
+
+
+def run_address_history(spark: SparkSession, feed_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Build the address history and store it as a table replacing the earlier one."""
+    path = table_dir or fresh_folder(spark, "address-history")
+    write_table(address_history(feeds.addresses(spark, feed_dir)), path, "parquet", "overwrite", table="address history")
+    return spark.read.parquet(path)
+
+
+ADDRESS_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY address_id, landed_at ORDER BY source_file DESC NULLS LAST,
+             house_number DESC NULLS LAST, {', '.join(f'{c} DESC NULLS LAST' for c in ADDRESS_RECORDS.fieldNames())}) AS rn
+    FROM address_records WHERE address_id IS NOT NULL) WHERE rn = 1)
+SELECT address_id, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY address_id ORDER BY landed_at) AS valid_to,
+       lead(landed_at) OVER (PARTITION BY address_id ORDER BY landed_at) IS NULL AS is_current,
+       client_id, road, house_number, postcode, lat, lon, source_file
+FROM v
+"""

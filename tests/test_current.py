@@ -45,3 +45,7 @@ def test_silver_products_current_matches_sql(spark, sf001):
 def test_gold_packages_current_matches_sql_in_order(spark, sf001):
     assert_same_rows(current.run_gold_packages_current(spark, sf001), sf001, current.GOLD_PACKAGES_CURRENT_SQL,
                      ordered=True)
+
+
+def test_address_history_matches_sql(spark, odd):
+    assert_same_rows(current.run_address_history(spark, odd), odd, current.ADDRESS_HISTORY_SQL)
