@@ -55,9 +55,12 @@ def test_salted_join_equals_plain_join(spark):
     small = spark.createDataFrame([("hot", "h1"), ("hot", "h2"), ("cold", "c")], "k string, w string")
     from strata.operators.skew import salted_join
 
-    salted = sorted(map(tuple, salted_join(big, small, "k", "left", hot=["hot"], buckets=8).collect()), key=repr)
     plain = sorted(map(tuple, big.join(small, "k", "left").collect()), key=repr)
-    assert salted == plain
+    listed = sorted(map(tuple, salted_join(big, small, "k", "left", hot=["hot"], buckets=8).collect()), key=repr)
+    counted = sorted(map(tuple, salted_join(big, small, "k", "left", hot={"hot": 200}, rows_per_bucket=30).collect()),
+                     key=repr)
+    measured = sorted(map(tuple, salted_join(big, small, "k", "left", share=0.1).collect()), key=repr)
+    assert listed == plain and counted == plain and measured == plain
 
 
 def product_rows(spark, packages_list):
