@@ -28,6 +28,7 @@ from strata.plans.current import (
 )
 from strata.operators.graph import connected_components
 from strata.operators.neighbors import k_nearest
+from strata.operators.skew import hot_keys, salted_join
 from strata.plans.quality import package_elements
 from strata.workspace import ensure_checkpoint_dir
 from strata.plans.silver import LAT_SQL, LON_SQL, float_sql
@@ -306,7 +307,10 @@ def address_coordinate_imputation(addresses: DataFrame) -> DataFrame:
         .agg(F.avg("lat").alias("d_lat"), F.avg("lon").alias("d_lon"), F.count(F.lit(1)).alias("donors"))
     )
     targets = std.where((F.col("lat").isNull() | F.col("lon").isNull()) & F.col("postcode").isNotNull())
-    return targets.select("address_id", "postcode").join(donors, "postcode", "left").select(
+    # Postcodes holding a large share of the addresses are found on the raw rows (a cheap column
+    # scan) and salted in the join of targets to their donors.
+    hot = hot_keys(addresses.select(normalize_postcode(clean_text(F.col("postcode"))).alias("postcode")), "postcode")
+    return salted_join(targets.select("address_id", "postcode"), donors, "postcode", "left", hot=hot).select(
         "address_id", "postcode", F.col("d_lat").alias("lat"), F.col("d_lon").alias("lon"),
         F.coalesce(F.col("donors"), F.lit(0).cast("bigint")).alias("donors"),
     )

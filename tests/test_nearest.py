@@ -47,3 +47,24 @@ def test_nearest_addresses_match_brute_force(spark, tables):
 def _hav_lookup(by_d, nid, aid):
     coords = {a: (la, lo) for members in by_d.values() for a, la, lo in members}
     return _hav(coords[aid], coords[nid])
+
+
+def test_k_nearest_with_a_crowded_site(spark):
+    # Made-up points: 300 at one spot (salted as a hot site) and 40 scattered around it.
+    from strata.operators.neighbors import k_nearest
+
+    rows = [("d", f"h{i:03d}", 40.0, -3.0) for i in range(300)]
+    rows += [("d", f"s{i:02d}", 40.0 + 0.001 * (i % 7), -3.0 + 0.0013 * (i // 7)) for i in range(1, 41)]
+    rows += [("e", "lonely", 41.0, -4.0), ("e", "other", 41.5, -4.5)]
+    df = spark.createDataFrame(rows, "g string, id string, lat double, lon double")
+    got = {(r["id"], r["rank"]): (r["neighbor_id"], r["distance_km"])
+           for r in k_nearest(df, "g", "id", "lat", "lon", k=5, hot_share=0.1).collect()}
+    want = {}
+    for g, pid, la, lo in rows:
+        others = sorted((_hav((la, lo), (b[2], b[3])), b[1]) for b in rows if b[0] == g and b[1] != pid)
+        for r, (dist, nid) in enumerate(others[:5], 1):
+            want[(pid, r)] = (nid, dist)
+    assert got.keys() == want.keys()
+    for key, (nid, dist) in want.items():
+        assert got[key][0] == nid, key
+        assert math.isclose(got[key][1], dist, rel_tol=1e-9, abs_tol=1e-9), key
