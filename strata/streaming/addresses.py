@@ -18,6 +18,8 @@ from strata.schemas import ADDRESS_RECORDS
 from strata.streaming.core import read_batches, read_stream, run_until_done, start_batches, write_batch
 
 CLIENT_DETAILS = ["first_name", "last_name", "email", "phone_number", "status"]
+ENRICHED = ("address_id string, client_id string, landed_at timestamp, first_name string, last_name string, "
+            "email string, phone_number string, status string, batch_id long")
 
 
 def active_client_details(client_records: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def start_address_enrichment(spark: SparkSession, source_dir: str, client_record
 def run_address_enrichment(spark: SparkSession, source_dir: str, client_records: DataFrame, out_dir: str,
                            checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     run_until_done(start_address_enrichment(spark, source_dir, client_records, out_dir, checkpoint_dir, files_per_batch))
-    return read_batches(spark, out_dir).drop("batch_id")
+    return read_batches(spark, out_dir, ENRICHED).drop("batch_id")
 
 
 def dedup_addresses(stream: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
     paths = _paths(out_dir)
     rows = batch.where(F.col("client_id").isNotNull() & F.col("updated_at").isNotNull()).persist()
     try:
-        state = read_batches(spark, paths["state"], before=batch_id)
+        state = read_batches(spark, paths["state"], STATE, before=batch_id)
         previous_max = None if state is None else state.agg(F.max("max_updated_at")).first()[0]
         judged = judge_batch(rows, previous_max)
         counts = judged.groupBy(F.col("updated_at").alias("day")).agg(
@@ -59,12 +59,17 @@ def start_daily_client_updates(spark: SparkSession, source_dir: str, out_dir: st
     return start_batches(stream, lambda df, bid: count_batch(spark, df, bid, out_dir), checkpoint_dir)
 
 
+COUNTS = "day date, updates bigint, late_rows bigint, batch_id long"
+PAIRS = "day date, client_id string, batch_id long"
+STATE = "max_updated_at date, batch_id long"
+
+
 def daily_client_updates_result(spark: SparkSession, out_dir: str) -> DataFrame:
     paths = _paths(out_dir)
-    counts = read_batches(spark, paths["counts"]).groupBy("day").agg(
+    counts = read_batches(spark, paths["counts"], COUNTS).groupBy("day").agg(
         F.sum("updates").cast("bigint").alias("updates"), F.sum("late_rows").cast("bigint").alias("late_rows")
     )
-    clients = read_batches(spark, paths["pairs"]).groupBy("day").agg(F.count_distinct("client_id").alias("clients"))
+    clients = read_batches(spark, paths["pairs"], PAIRS).groupBy("day").agg(F.count_distinct("client_id").alias("clients"))
     return counts.join(clients, "day", "left").select(
         "day", "updates", F.coalesce("clients", F.lit(0)).cast("bigint").alias("clients"), "late_rows"
     )

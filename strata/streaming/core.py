@@ -43,8 +43,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | None = None, before: int | None = None) -> DataFrame | None:
-    """Outputs of all stored micro-batches (or of those before `before`); None when none exist."""
+def read_batches(spark: SparkSession, path: str, schema: StructType | str | None = None,
+                 before: int | None = None) -> DataFrame | None:
+    """Outputs of all stored micro-batches (or of those before `before`). With a schema, a missing
+    or empty output reads as no rows; without one, None is returned when nothing was stored."""
     try:
         reader = spark.read
         if schema is not None:
@@ -52,7 +54,9 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
         df = reader.parquet(path)
         df.schema
     except AnalysisException:
-        return None
+        if schema is None:
+            return None
+        df = spark.createDataFrame([], schema)
     if before is not None:
         df = df.where(F.col(BATCH) < before)
     return df

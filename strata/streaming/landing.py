@@ -18,6 +18,11 @@ from strata.sources.landing import distinct_files, parse_and_validate
 from strata.streaming.core import read_batches, read_stream, run_until_done, start_batches, write_batch
 
 
+LEDGER = "file_id long, feed string, batch_id long"
+QUARANTINE = "file_id long, feed string, record_no int, reason string, text string, batch_id long"
+STORED_ID = "file_id long, batch_id long"
+
+
 def _paths(out_dir: str) -> dict[str, str]:
     base = out_dir.rstrip("/")
     return {"ledger": f"{base}/ledger", "quarantine": f"{base}/quarantine",
@@ -26,7 +31,7 @@ def _paths(out_dir: str) -> dict[str, str]:
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     paths = _paths(out_dir)
-    seen = read_batches(spark, paths["ledger"], before=batch_id)
+    seen = read_batches(spark, paths["ledger"], LEDGER, before=batch_id)
     landed = batch if seen is None else batch.join(seen.select("file_id"), "file_id", "left_anti")
     landed = landed.persist()
     try:
@@ -52,15 +57,13 @@ def start_landing_to_bronze(spark: SparkSession, source_dir: str, out_dir: str,
 def landing_to_bronze_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per ingested file: feed, records appended to bronze and records quarantined."""
     paths = _paths(out_dir)
-    ledger = read_batches(spark, paths["ledger"]).select("file_id", "feed")
+    ledger = read_batches(spark, paths["ledger"], LEDGER).select("file_id", "feed")
     appended = None
     for feed in FEEDS:
-        part = read_batches(spark, paths[feed])
-        if part is not None:
-            part = part.select("file_id")
-            appended = part if appended is None else appended.unionByName(part)
+        part = read_batches(spark, paths[feed], STORED_ID).select("file_id")
+        appended = part if appended is None else appended.unionByName(part)
     a = appended.groupBy("file_id").agg(F.count(F.lit(1)).alias("appended"))
-    q = read_batches(spark, paths["quarantine"]).groupBy("file_id").agg(F.count(F.lit(1)).alias("quarantined"))
+    q = read_batches(spark, paths["quarantine"], QUARANTINE).groupBy("file_id").agg(F.count(F.lit(1)).alias("quarantined"))
     return ledger.join(a, "file_id", "left").join(q, "file_id", "left").select(
         "file_id", "feed", F.coalesce("appended", F.lit(0)).cast("bigint").alias("appended"),
         F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined"),
