@@ -37,24 +37,25 @@ def read_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-file JSON documents (an object or an array of objects per file) with a schema inferred
     from every record: one column per top-level key, typed by merging the JSON types of its values
     across all records (one aggregation), nested objects and arrays kept as VARIANT values.
-    Keys are case-sensitive in JSON; a key equal to an earlier one except for case gets a numeric
-    suffix so the columns stay distinct. Partition folders such as `feed=...` become columns."""
+    Keys are case-sensitive in JSON; among keys equal except for case, the one carried by more
+    records keeps its name and the others get a numeric suffix, so the columns stay distinct. Partition folders such as `feed=...` become columns."""
     records = json_documents(spark, folder)
     fields = records.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select("key", "value")
     types = fields.where(F.col("key").isNotNull()).groupBy("key").agg(
-        F.expr("schema_of_variant_agg(value)").alias("t")
-    ).orderBy("key").collect()
-    cols, seen = [], {}
-    for row in types:
+        F.expr("schema_of_variant_agg(value)").alias("t"), F.count(F.lit(1)).alias("n")
+    ).collect()
+    # Among keys equal except for case, the one carried by more records keeps the plain name.
+    names, seen = {}, {}
+    for row in sorted(types, key=lambda r: (-r["n"], r["key"])):
+        n = seen.get(row["key"].lower(), 0)
+        names[row["key"]] = row["key"] if n == 0 else f"{row['key']}_{n + 1}"
+        seen[row["key"].lower()] = n + 1
+    cols = []
+    for row in sorted(types, key=lambda r: r["key"]):
         key, t = row["key"], row["t"]
-        name = key
-        n = seen.get(key.lower(), 0)
-        if n:
-            name = f"{key}_{n + 1}"
-        seen[key.lower()] = n + 1
         escaped = key.replace("'", "\\'")
         target = "variant" if t.startswith(("OBJECT", "ARRAY")) else ("string" if t == "VOID" else t.lower())
-        cols.append(F.try_variant_get(F.col("v"), f"$['{escaped}']", target).alias(name))
+        cols.append(F.try_variant_get(F.col("v"), f"$['{escaped}']", target).alias(names[key]))
     keep = [c for c in records.columns if c != "v"]
     return records.select(*keep, *cols)
 

@@ -18,3 +18,34 @@ def test_gold_clients_address_matches_sql(spark, sf001):
 
 def test_gold_packages_matches_sql_in_order(spark, sf001):
     assert_same_rows(gold.run_gold_packages(spark, sf001), sf001, gold.GOLD_PACKAGES_SQL, ordered=True)
+
+
+SILVER_PRODUCTS_NO_ID_SQL = """
+WITH el AS (SELECT category, price, currency, url, unnest(packages) AS pkg,
+                   generate_subscripts(packages, 1) - 1 AS pos FROM product_records)
+SELECT pkg.name, category, pkg.typeName, pkg.measurements.dimensions.width, pkg.measurements.dimensions.height,
+       pkg.measurements.dimensions.length, pkg.measurements.weight.value, pkg.measurements.volume.value,
+       pkg.quantity, price, currency, url,
+       {'package_id': pkg.itemNo, 'subpackage_id': pkg.subitemNo, 'package_quantity': pkg.quantity},
+       CAST(pos AS INTEGER)
+FROM el
+"""
+
+GOLD_PRODUCTS_NO_ID_SQL = """
+SELECT packages[1].name, category, url, price, currency,
+       list_transform(packages, lambda x: {'package_id': x.itemNo, 'subpackage_id': x.subitemNo,
+                                            'package_quantity': x.quantity})
+FROM product_records WHERE len(packages) >= 1
+"""
+
+
+def test_silver_products_match_sql_apart_from_ids(spark, odd):
+    df = silver.run_silver_products(spark, odd)
+    assert df.where(~F.col("product_id").rlike("^prod-[0-9a-f-]{36}$")).count() == 0
+    assert_same_rows(df.drop("product_id"), odd, SILVER_PRODUCTS_NO_ID_SQL)
+
+
+def test_gold_products_match_sql_apart_from_ids(spark, odd):
+    df = gold.run_gold_products(spark, odd)
+    assert df.select("product_id").distinct().count() == df.count()
+    assert_same_rows(df.drop("product_id"), odd, GOLD_PRODUCTS_NO_ID_SQL)
