@@ -60,3 +60,17 @@ def test_inferred_csv_and_json_reads(spark, odd, tmp_path):
     assert got_json.count() == expected_json
     assert "client_id" in got_json.columns and "packages" in got_json.columns
     assert got_json.where(F.col("record_no") < 0).count() == 0
+
+
+def test_catalog_table_rejects_empty_names_and_replaces_on_rerun(spark, sf0001, tmp_path):
+    import pytest
+
+    path = str(tmp_path / "clients_table")
+    with pytest.raises(ValueError):
+        exports.run_sink_catalog_table(spark, sf0001, path="", table_name="t_empty_path")
+    with pytest.raises(ValueError):
+        exports.run_sink_catalog_table(spark, sf0001, path=path, table_name="")
+    assert not os.path.exists(path)
+    first = exports.run_sink_catalog_table(spark, sf0001, path=path, table_name="clients_rerun").count()
+    second = exports.run_sink_catalog_table(spark, sf0001, path=path, table_name="clients_rerun").count()
+    assert first == second == spark.read.parquet(path).count()
