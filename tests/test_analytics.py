@@ -1,9 +1,7 @@
 import math
 import os
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import analytics as an
 from tests.compare import assert_same_rows, duck_rows

@@ -5,7 +5,6 @@ import math
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from strata.plans import gold, silver

@@ -2,7 +2,6 @@ import os
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import layers
 from tests.compare import assert_same_rows
