@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,14 @@ def read_addresses_orc(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files with column names from each header and column types inferred from the values
-    (one extra pass over the files). Partition folders such as `file_id=...` become columns."""
-    return read_table(spark, folder, "csv")
+    (one extra pass over the files). Partition folders such as `file_id=...` become columns. With
+    no files there is nothing to infer from, and the result has no rows and no columns."""
+    try:
+        return read_table(spark, folder, "csv")
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], T.StructType([]))
+        raise
 
 
 def json_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +69,11 @@ def read_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_clients_json(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-file JSON client documents (one object or an array of objects per file) read under the
-    declared client schema: unknown fields are dropped, a value Spark cannot convert to its
-    declared type becomes null and the row is kept. Partition folders become columns."""
-    return read_table(spark, folder, "json", _with_partitions(CLIENT_FIELDS))
+    declared client schema from a landing folder partitioned by feed and file: unknown fields are
+    dropped, a value Spark cannot convert to its declared type becomes null and the row is kept."""
+    schema = T.StructType(list(CLIENT_FIELDS.fields) + [T.StructField("feed", T.StringType()),
+                                                         T.StructField("file_id", T.LongType())])
+    return read_table(spark, folder, "json", schema).where(F.col("feed") == "clients").drop("feed")
 
 
 def read_stored_table(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -72,5 +81,3 @@ def read_stored_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return read_table(spark, path, "parquet", schema)
 
 
-def _with_partitions(fields):
-    return T.StructType(list(fields.fields) + [T.StructField("file_id", T.LongType())])
