@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.landing import typed_records
 from strata.schemas import FEEDS, LANDED_FILES
-from strata.sources.landing import distinct_files, parse_and_validate
+from strata.sources.landing import file_deliveries, parse_and_validate
 from strata.streaming.core import read_batches, read_stream, run_until_done, start_batches, write_batch
 
 
@@ -35,7 +35,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
     landed = batch if seen is None else batch.join(seen.select("file_id"), "file_id", "left_anti")
     landed = landed.persist()
     try:
-        files = distinct_files(landed).drop("body")
+        files = file_deliveries(landed).persist()
         judged = parse_and_validate(landed).persist()
         for feed in FEEDS:
             rows = typed_records(judged.where(F.col("valid")), files, feed)
@@ -44,6 +44,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
         write_batch(failed, paths["quarantine"], batch_id)
         write_batch(files.select("file_id", "feed"), paths["ledger"], batch_id)
         judged.unpersist()
+        files.unpersist()
     finally:
         landed.unpersist()
 
