@@ -111,6 +111,13 @@ SELECT client_id, nullif(first_name, '') AS first_name, nullif(last_name, '') AS
        nullif(gender, '') AS gender, nullif(occupation, '') AS occupation, created_at, updated_at, status
 FROM client_records WHERE status = 'active'
 """
+SINK_PARTITIONED_TABLE_SQL = """
+SELECT nullif(a.state, '') AS state, count(*) AS row_count
+FROM address_records a LEFT JOIN (SELECT client_id FROM client_records WHERE status = 'active') c
+  ON a.client_id = c.client_id
+WHERE a.client_id IS NOT NULL
+GROUP BY 1
+"""
 SINK_SAVE_MODES_SQL = """
 WITH n AS (SELECT count(*) AS n FROM client_records WHERE status = 'active')
 SELECT 'overwrite' AS mode, n AS rows_after, false AS second_write_failed FROM n

@@ -74,3 +74,34 @@ def test_catalog_table_rejects_empty_names_and_replaces_on_rerun(spark, sf0001,
     first = exports.run_sink_catalog_table(spark, sf0001, path=path, table_name="clients_rerun").count()
     second = exports.run_sink_catalog_table(spark, sf0001, path=path, table_name="clients_rerun").count()
     assert first == second == spark.read.parquet(path).count()
+
+
+def test_partitioned_table_sizes_match_sql(spark, sf001, tmp_path):
+    from tests.compare import assert_same_rows
+
+    df = exports.run_sink_partitioned_table(spark, sf001, str(tmp_path / "t"), "addresses_by_state_sf")
+    assert_same_rows(df, sf001, exports.SINK_PARTITIONED_TABLE_SQL)
+
+
+def test_client_json_read_under_declared_schema(spark, odd, tmp_path):
+    import json
+
+    rows = pq.read_table(os.path.join(odd, "landed_files.parquet")).to_pylist()
+    expected = 0
+    for f in {r["file_id"]: r for r in rows}.values():
+        if f["format"] != "json":
+            continue
+        d = tmp_path / f"feed={f['feed']}" / f"file_id={f['file_id']}"
+        d.mkdir(parents=True)
+        (d / "body.json").write_text(f["body"])
+        if f["feed"] == "clients":
+            try:
+                doc = json.loads(f["body"])
+            except ValueError:
+                expected += 1  # an unparseable document reads as one row of nulls
+                continue
+            expected += len(doc) if isinstance(doc, list) else 1
+    got = scans.read_clients_json(spark, str(tmp_path))
+    assert got.count() == expected
+    assert got.columns[:11] == ["client_id", "first_name", "last_name", "email", "phone_number", "date_of_birth",
+                                "gender", "occupation", "created_at", "updated_at", "status"]
