@@ -49,3 +49,29 @@ def test_gold_products_match_sql_apart_from_ids(spark, odd):
     df = gold.run_gold_products(spark, odd)
     assert df.select("product_id").distinct().count() == df.count()
     assert_same_rows(df.drop("product_id"), odd, GOLD_PRODUCTS_NO_ID_SQL)
+
+
+def test_gold_invariants(spark, odd, tmp_path):
+    from strata import feeds
+
+    silver_rows = gold.store_silver_products(spark, odd, str(tmp_path / "silver"))
+    products = gold.gold_products(silver_rows)
+    assert products.select(F.sum(F.size("product_components"))).first()[0] == silver_rows.count()
+    packages = gold.gold_packages(silver_rows)
+    assert packages.count() == packages.select("package_id", "subpackage_id").distinct().count()
+    stable_a = silver.silver_products(feeds.products(spark, odd).withColumn("k", F.concat_ws("|", "id", "landed_at",
+                                                                                             "source_file", "url")),
+                                      stable_id_column="k").drop("product_id")
+    stable_b = silver.silver_products(feeds.products(spark, odd).repartition(7).withColumn(
+        "k", F.concat_ws("|", "id", "landed_at", "source_file", "url")), stable_id_column="k").drop("product_id")
+    assert stable_a.exceptAll(stable_b).count() == 0 and stable_b.exceptAll(stable_a).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from strata import feeds
+    from strata.plans import current
+
+    records = feeds.addresses(spark, odd)
+    a = current.current_addresses(records)
+    b = current.current_addresses(records.repartition(13, "source_file"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
