@@ -12,15 +12,25 @@ from pyspark.sql import SparkSession
 
 # Session settings the jobs are designed for. They are recommendations for whoever builds the
 # session; the jobs never change a running session's settings.
+PARTITION_BYTES = 256 * 1024 * 1024
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
 }
 
 
+def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """A `spark.sql.shuffle.partitions` value that keeps each shuffle partition near
+    `partition_bytes` for the largest expected shuffle; adaptive execution then merges the
+    partitions of smaller shuffles. For example about 400,000 for a 100 TB shuffle."""
+    return max(1, -(-int(shuffle_bytes) // partition_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when the session names none."""
     root = None
