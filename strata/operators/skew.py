@@ -1,13 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 A sort-merge join sends every row of a key to one task, so a key owning a third of a table makes
-that task a third of the job. `hot_keys` finds the keys above a row share with one aggregation
-(combined map-side); there can be at most `1 / share` of them, so the list is small by
-construction. `salted_join` then spreads each hot key of the large side over a number of buckets
-that grows with the key's row count, by a hash of the row (so a recomputed task salts the same
-way), and copies the matching rows of the other side once per bucket. Rows of other
-keys join as usual, and adaptive execution can still pick a broadcast join at run time when a side
-turns out small.
+that task a third of the job. `hot_keys` finds the keys above a row share, with their counts, in
+one aggregation that keeps a frequent-items sketch per task and merges the sketches; there can be
+at most `1 / share` such keys, so the result is small by construction. `salted_join` then spreads
+each hot key of the large side over a number of buckets that grows with the key's row count, by a
+hash of the row (so a recomputed task salts the same way), and copies the matching rows of the
+other side once per bucket. Rows of other keys join as usual, and adaptive execution can still pick
+a broadcast join at run time when a side turns out small.
 """
 
 from __future__ import annotations
@@ -18,23 +18,19 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> dict:
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, tracked: int = 10_000) -> dict:
     """Non-null key values holding more than `share` of all rows of `df` (null-key rows count in the
-    total), with their row counts. At most `1 / share` values exist, so the result is bounded
-    whatever the data size."""
-    total = df.count()
-    if total == 0:
-        return {}
-    limit = int(1 / share) + 1
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > F.lit(share * total))
-        .limit(limit)
-        .collect()
-    )
-    return {r[0]: r[1] for r in rows}
+    total), with their estimated row counts. One pass: the row count and a mergeable frequent-items
+    sketch (`approx_top_k`, `tracked` items kept per task) are computed in the same aggregation. At
+    most `1 / share` keys can qualify, so the result is bounded whatever the data size; a key's
+    estimate only decides its number of salt buckets, never the join's result."""
+    top = int(1 / share) + 1
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(`{key}`, {top}, {max(tracked, top)})").alias("top"),
+    ).first()
+    total = row["n"]
+    return {t["item"]: t["count"] for t in (row["top"] or []) if t["item"] is not None and t["count"] > share * total}
 
 
 def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "left", hot: dict | list | None = None,

@@ -151,3 +151,12 @@ def test_writer_rejects_bad_arguments(spark):
         write_table(spark.range(1), "", "parquet")
     with pytest.raises(ValueError):
         write_table(spark.range(1), "/tmp/x", "parquet", mode="merge")
+
+
+def test_hot_keys_finds_only_keys_above_the_share(spark):
+    from strata.operators.skew import hot_keys
+
+    rows = [("hub",)] * 400 + [("mid",)] * 15 + [(f"c{i}",) for i in range(600)] + [(None,)] * 300
+    hot = hot_keys(spark.createDataFrame(rows, "k string"), "k", share=0.01)
+    assert set(hot) == {"hub", "mid"}
+    assert hot["hub"] == 400
