@@ -31,7 +31,7 @@ from strata.operators.neighbors import k_nearest
 from strata.operators.skew import hot_keys, salted_join
 from strata.plans.quality import package_elements
 from strata.workspace import ensure_checkpoint_dir
-from strata.plans.silver import LAT_SQL, LON_SQL, float_sql
+from strata.plans.silver import LAT_SQL, LON_SQL, float_sql, strip_sql
 
 
 def normalized_measures(pkg: Column) -> dict[str, Column]:
@@ -374,16 +374,12 @@ def run_package_weight_imputation(spark: SparkSession, feed_dir: str) -> DataFra
 
 
 # SQL (DuckDB dialect) stating the same results over the feed tables.
-def _strip(col: str) -> str:
-    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
-
-
 def _clean(col: str) -> str:
-    return f"nullif(regexp_replace({_strip(col)}, '\\s+', ' ', 'g'), '')"
+    return f"nullif(regexp_replace({strip_sql(col)}, '\\s+', ' ', 'g'), '')"
 
 
 def _postcode(col: str) -> str:
-    s = _strip(col)
+    s = strip_sql(col)
     return f"CASE WHEN {s} = '' THEN NULL WHEN regexp_full_match({s}, '[0-9]{{4}}') THEN '0' || {s} ELSE {s} END"
 
 
@@ -432,7 +428,7 @@ FROM p LEFT JOIN m ON p.id = m.id GROUP BY p.id
 
 PRODUCTS_PER_CATEGORY_SQL = f"""
 WITH p AS ({CURRENT_PRODUCTS_SQL}),
-q AS (SELECT lower({_strip('category')}) AS category,
+q AS (SELECT lower({strip_sql('category')}) AS category,
              CASE WHEN price IS NOT NULL AND NOT isnan(price) AND price > 0 THEN CAST(price AS DOUBLE) END AS v FROM p)
 SELECT category, count(*) AS products, count(v) AS priced, avg(v) AS avg_price, min(v) AS min_price,
        max(v) AS max_price
@@ -451,7 +447,7 @@ FROM c ORDER BY products DESC, package_id LIMIT 20
 
 ADDRESSES_PER_DISTRICT_SQL = f"""
 WITH a AS (SELECT *, {LAT_SQL} AS la, {LON_SQL} AS lo FROM ({CURRENT_ADDRESSES_SQL}))
-SELECT upper({_strip('state')}) AS state, city_district, count(*) AS addresses, count(DISTINCT client_id) AS clients,
+SELECT upper({strip_sql('state')}) AS state, city_district, count(*) AS addresses, count(DISTINCT client_id) AS clients,
        count(*) FILTER (WHERE {_lat_lon_ok('la', 'lo')}) AS valid_coordinates
 FROM a GROUP BY 1, 2
 """
@@ -503,7 +499,7 @@ FROM ({CURRENT_ADDRESSES_SQL})
 """
 
 CLIENT_DUPLICATE_EMAILS_SQL = f"""
-WITH r AS (SELECT client_id, lower({_strip('email')}) AS email FROM client_records WHERE client_id IS NOT NULL)
+WITH r AS (SELECT client_id, lower({strip_sql('email')}) AS email FROM client_records WHERE client_id IS NOT NULL)
 SELECT email, count(DISTINCT client_id) AS clients, min(client_id) AS first_client_id
 FROM r WHERE contains(email, '@') GROUP BY email HAVING count(DISTINCT client_id) >= 2
 """

@@ -12,7 +12,7 @@ from strata.functions.numbers import is_finite, parse_float_text, strip_space
 from strata.operators.rules import failed_rules, repeated_rows, validate
 from strata.operators.skew import hot_keys, salted_join
 from strata.plans.current import CURRENT_CLIENTS_SQL, current_clients
-from strata.plans.silver import LAT_SQL, LON_SQL, float_sql
+from strata.plans.silver import LAT_SQL, LON_SQL, float_sql, strip_sql
 from strata.schemas import ADDRESS_RECORDS, CLIENT_RECORDS, PRODUCT_RECORDS
 from strata.sinks.files import write_table
 from strata.workspace import fresh_folder
@@ -248,10 +248,6 @@ def run_product_price_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 # SQL (DuckDB dialect) stating the same results over the feed tables.
-def _strip(col: str) -> str:
-    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
-
-
 CLIENT_ALL = ", ".join(CLIENT_RECORDS.fieldNames())
 ADDRESS_ALL = ", ".join(ADDRESS_RECORDS.fieldNames())
 PRODUCT_ALL = ", ".join(PRODUCT_RECORDS.fieldNames())
@@ -297,10 +293,10 @@ UNION ALL SELECT id, landed_at, source_file, 'duplicate_row' FROM (
 """
 
 ORPHAN_ADDRESSES_SQL = f"""
-WITH s AS (SELECT lower({_strip('client_id')}) AS k, min(client_id) AS near_match FROM client_records
+WITH s AS (SELECT lower({strip_sql('client_id')}) AS k, min(client_id) AS near_match FROM client_records
            WHERE client_id IS NOT NULL GROUP BY 1)
 SELECT a.address_id, a.client_id, s.near_match, a.landed_at
-FROM address_records a LEFT JOIN s ON lower({_strip('a.client_id')}) = s.k
+FROM address_records a LEFT JOIN s ON lower({strip_sql('a.client_id')}) = s.k
 WHERE a.client_id IS NOT NULL
   AND a.client_id NOT IN (SELECT client_id FROM client_records WHERE client_id IS NOT NULL)
 """
@@ -314,7 +310,7 @@ WHERE status = 'active'
 
 def _category_sql(col: str, limit: float) -> str:
     v = float_sql(col)
-    s = _strip(col)
+    s = strip_sql(col)
     comma = float_sql(f"replace({s}, ',', '.')")
     return f"""CASE WHEN {col} IS NULL THEN 'null'
       WHEN {s} = '' THEN 'empty'

@@ -92,6 +92,11 @@ SELECT {', '.join(CLIENT_COLUMNS)} FROM client_records WHERE status = 'active'
 """
 
 
+def strip_sql(col: str) -> str:
+    """DuckDB expression removing surrounding white space, as `strip_space` does."""
+    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+
+
 def float_sql(col: str, sql_type: str = "FLOAT") -> str:
     """DuckDB expression converting number text as `parse_float_text` does."""
     t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
