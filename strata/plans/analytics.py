@@ -58,6 +58,7 @@ def package_units_normalized(products: DataFrame) -> DataFrame:
 
 
 def run_package_units_normalized(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`package_units_normalized` over the feed tables in `feed_dir`."""
     return package_units_normalized(feeds.products(spark, feed_dir))
 
 
@@ -95,6 +96,7 @@ def product_shipping_load(products: DataFrame) -> DataFrame:
 
 
 def run_product_shipping_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`product_shipping_load` over the feed tables in `feed_dir`."""
     return product_shipping_load(feeds.products(spark, feed_dir))
 
 
@@ -117,6 +119,7 @@ def products_per_category(products: DataFrame) -> DataFrame:
 
 
 def run_products_per_category(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`products_per_category` over the feed tables in `feed_dir`."""
     return products_per_category(feeds.products(spark, feed_dir))
 
 
@@ -139,6 +142,7 @@ def top_package_items(products: DataFrame, n: int = 20) -> DataFrame:
 
 
 def run_top_package_items(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`top_package_items` over the feed tables in `feed_dir`."""
     return top_package_items(feeds.products(spark, feed_dir))
 
 
@@ -160,6 +164,7 @@ def addresses_per_district(addresses: DataFrame) -> DataFrame:
 
 
 def run_addresses_per_district(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`addresses_per_district` over the feed tables in `feed_dir`."""
     return addresses_per_district(feeds.addresses(spark, feed_dir))
 
 
@@ -171,6 +176,7 @@ def top_postcodes(addresses: DataFrame, n: int = 20) -> DataFrame:
 
 
 def run_top_postcodes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`top_postcodes` over the feed tables in `feed_dir`."""
     return top_postcodes(feeds.addresses(spark, feed_dir))
 
 
@@ -185,6 +191,7 @@ def hot_clients(addresses: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def run_hot_clients(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`hot_clients` over the feed tables in `feed_dir`."""
     return hot_clients(feeds.addresses(spark, feed_dir))
 
 
@@ -205,6 +212,7 @@ def client_stop_counts(addresses: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def run_client_stop_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`client_stop_counts` over the feed tables in `feed_dir`."""
     return client_stop_counts(feeds.addresses(spark, feed_dir), feeds.clients(spark, feed_dir))
 
 
@@ -223,6 +231,7 @@ def geo_grid_density(addresses: DataFrame, cell_degrees: float = 0.01) -> DataFr
 
 
 def run_geo_grid_density(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`geo_grid_density` over the feed tables in `feed_dir`."""
     return geo_grid_density(feeds.addresses(spark, feed_dir))
 
 
@@ -262,6 +271,7 @@ def address_standardize(addresses: DataFrame) -> DataFrame:
 
 
 def run_address_standardize(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`address_standardize` over the feed tables in `feed_dir`."""
     return address_standardize(feeds.addresses(spark, feed_dir))
 
 
@@ -277,6 +287,7 @@ def client_duplicate_emails(clients: DataFrame) -> DataFrame:
 
 
 def run_client_duplicate_emails(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`client_duplicate_emails` over the feed tables in `feed_dir`."""
     return client_duplicate_emails(feeds.clients(spark, feed_dir))
 
 
@@ -294,6 +305,7 @@ def duplicate_addresses_across_ids(addresses: DataFrame) -> DataFrame:
 
 
 def run_duplicate_addresses_across_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`duplicate_addresses_across_ids` over the feed tables in `feed_dir`."""
     return duplicate_addresses_across_ids(feeds.addresses(spark, feed_dir))
 
 
@@ -317,6 +329,7 @@ def address_coordinate_imputation(addresses: DataFrame) -> DataFrame:
 
 
 def run_address_coordinate_imputation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`address_coordinate_imputation` over the feed tables in `feed_dir`."""
     return address_coordinate_imputation(feeds.addresses(spark, feed_dir))
 
 
@@ -329,6 +342,7 @@ def approx_distinct_clients_by_state(addresses: DataFrame, rsd: float = 0.01) ->
 
 
 def run_approx_distinct_clients_by_state(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`approx_distinct_clients_by_state` over the feed tables in `feed_dir`."""
     return approx_distinct_clients_by_state(feeds.addresses(spark, feed_dir))
 
 
@@ -343,6 +357,7 @@ def category_price_quantiles(products: DataFrame, accuracy: int = 1000) -> DataF
 
 
 def run_category_price_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`category_price_quantiles` over the feed tables in `feed_dir`."""
     return category_price_quantiles(feeds.products(spark, feed_dir))
 
 
@@ -370,6 +385,7 @@ def package_weight_imputation(products: DataFrame) -> DataFrame:
 
 
 def run_package_weight_imputation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`package_weight_imputation` over the feed tables in `feed_dir`."""
     return package_weight_imputation(feeds.products(spark, feed_dir))
 
 
@@ -551,6 +567,7 @@ def client_identity_clusters(clients: DataFrame) -> DataFrame:
 
 
 def run_client_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Identity clusters of the client feed in `feed_dir`; label rounds checkpoint to the session's folder."""
     ensure_checkpoint_dir(spark)
     return client_identity_clusters(feeds.clients(spark, feed_dir))
 
@@ -567,5 +584,6 @@ def nearest_addresses(addresses: DataFrame, k: int = 5) -> DataFrame:
 
 
 def run_nearest_addresses(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Five nearest addresses per current address of the feed in `feed_dir`; search rounds checkpoint."""
     ensure_checkpoint_dir(spark)
     return nearest_addresses(feeds.addresses(spark, feed_dir))

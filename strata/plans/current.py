@@ -159,6 +159,7 @@ def gold_clients_address_current(client_records: DataFrame, address_records: Dat
 
 
 def run_gold_clients_address_current(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`gold_clients_address_current` over the feed tables in `feed_dir`."""
     return gold_clients_address_current(feeds.clients(spark, feed_dir), feeds.addresses(spark, feed_dir))
 
 
@@ -181,6 +182,7 @@ def gold_products_current(product_records: DataFrame) -> DataFrame:
 
 
 def run_gold_products_current(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`gold_products_current` over the feed tables in `feed_dir`."""
     return gold_products_current(feeds.products(spark, feed_dir))
 
 
@@ -255,6 +257,7 @@ def silver_products_current(product_records: DataFrame) -> DataFrame:
 
 
 def run_silver_products_current(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`silver_products_current` over the feed tables in `feed_dir`."""
     return silver_products_current(feeds.products(spark, feed_dir))
 
 

@@ -26,6 +26,7 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str, schema=CLIEN
 
 
 def run_sink_csv(spark: SparkSession, feed_dir: str, folder: str | None = None) -> DataFrame:
+    """Write silver clients as CSV to `folder` (a new one by default) and read them back."""
     clients = silver_clients(feeds.clients(spark, feed_dir))
     return csv_round_trip(spark, clients, folder or fresh_folder(spark, "clients-csv"))
 
@@ -48,6 +49,7 @@ def run_sink_parquet(spark: SparkSession, feed_dir: str, folder: str | None = No
 
 
 def run_sink_orc(spark: SparkSession, feed_dir: str, folder: str | None = None) -> DataFrame:
+    """Write silver addresses as ORC to `folder` (a new one by default) and read them back."""
     target = folder or fresh_folder(spark, "addresses-orc")
     write_table(silver_addresses(feeds.addresses(spark, feed_dir)), target, "orc", "overwrite")
     return read_table(spark, target, "orc", SILVER_ADDRESSES)
@@ -70,6 +72,7 @@ def save_mode_outcomes(spark: SparkSession, df: DataFrame, base: str, fmt: str =
 
 
 def run_sink_save_modes(spark: SparkSession, feed_dir: str, folder: str | None = None) -> DataFrame:
+    """`save_mode_outcomes` over the feed tables in `feed_dir`."""
     return save_mode_outcomes(spark, silver_clients(feeds.clients(spark, feed_dir)), folder or fresh_folder(spark, "modes"))
 
 
@@ -95,6 +98,7 @@ def partition_sizes(spark: SparkSession, df: DataFrame, path: str, table_name: s
 
 def run_sink_partitioned_table(spark: SparkSession, feed_dir: str, path: str | None = None,
                                table_name: str | None = None) -> DataFrame:
+    """Store gold delivery addresses as a table partitioned by state and count each partition."""
     gold = gold_clients_address(silver_clients(feeds.clients(spark, feed_dir)),
                                 silver_addresses(feeds.addresses(spark, feed_dir))).select(*GOLD_ADDRESS_COLUMNS)
     path = fresh_folder(spark, "addresses-by-state") if path is None else path

@@ -73,6 +73,7 @@ def store_silver_products(spark: SparkSession, feed_dir: str, folder: str) -> Da
 
 
 def run_gold_clients_address(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`gold_clients_address` over the feed tables in `feed_dir`."""
     return gold_clients_address(
         silver_clients(feeds.clients(spark, feed_dir)), silver_addresses(feeds.addresses(spark, feed_dir))
     )

@@ -122,6 +122,7 @@ def full_refresh(spark: SparkSession, feed_dir: str, lake_dir: str, table_format
 
 
 def run_bronze_layer(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """`bronze_layer` over the feed tables in `feed_dir`."""
     return bronze_layer(spark, feed_dir, lake_dir or fresh_folder(spark, "lake"))
 
 
@@ -145,6 +146,7 @@ def run_gold_layer(spark: SparkSession, feed_dir: str, lake_dir: str | None = No
 
 def run_full_refresh(spark: SparkSession, feed_dir: str, lake_dir: str | None = None,
                      table_format: str = "parquet") -> DataFrame:
+    """`full_refresh` over the feed tables in `feed_dir`."""
     return full_refresh(spark, feed_dir, lake_dir or fresh_folder(spark, "lake"), table_format)
 
 

@@ -54,6 +54,7 @@ def delivery_zones(addresses: DataFrame, zones: int = 12, seed: int = 7, max_ite
 
 
 def run_delivery_zone_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`delivery_zones` over the feed tables in `feed_dir`."""
     return delivery_zones(feeds.addresses(spark, feed_dir))
 
 
@@ -102,4 +103,5 @@ def product_category_classifier(products: DataFrame) -> DataFrame:
 
 
 def run_product_category_classifier(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`product_category_classifier` over the feed tables in `feed_dir`."""
     return product_category_classifier(feeds.products(spark, feed_dir))

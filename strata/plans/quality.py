@@ -67,6 +67,7 @@ def address_validation(addresses: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def run_address_validation(spark: SparkSession, feed_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Validate the address feed against the client feed and store the failures in a quarantine table."""
     failures = address_validation(feeds.addresses(spark, feed_dir), feeds.clients(spark, feed_dir))
     return _store_quarantine(spark, failures, "addresses", quarantine_dir)
 
@@ -90,6 +91,7 @@ def product_validation(records: DataFrame) -> DataFrame:
 
 
 def run_product_validation(spark: SparkSession, feed_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """`_store_quarantine` over the feed tables in `feed_dir`."""
     return _store_quarantine(spark, product_validation(feeds.products(spark, feed_dir)), "products", quarantine_dir)
 
 
@@ -113,6 +115,7 @@ def orphan_addresses(addresses: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def run_orphan_addresses(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`orphan_addresses` over the feed tables in `feed_dir`."""
     return orphan_addresses(feeds.addresses(spark, feed_dir), feeds.clients(spark, feed_dir))
 
 
@@ -125,6 +128,7 @@ def active_clients_without_address(clients: DataFrame, addresses: DataFrame) ->
 
 
 def run_active_clients_without_address(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`active_clients_without_address` over the feed tables in `feed_dir`."""
     return active_clients_without_address(feeds.clients(spark, feed_dir), feeds.addresses(spark, feed_dir))
 
 
@@ -162,6 +166,7 @@ def address_coordinate_quality(addresses: DataFrame) -> DataFrame:
 
 
 def run_address_coordinate_quality(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`address_coordinate_quality` over the feed tables in `feed_dir`."""
     return address_coordinate_quality(feeds.addresses(spark, feed_dir))
 
 
@@ -187,6 +192,7 @@ def coordinates_consistency(addresses: DataFrame) -> DataFrame:
 
 
 def run_coordinates_consistency(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`coordinates_consistency` over the feed tables in `feed_dir`."""
     return coordinates_consistency(feeds.addresses(spark, feed_dir))
 
 
@@ -223,6 +229,7 @@ def package_measure_conflicts(products: DataFrame) -> DataFrame:
 
 
 def run_package_measure_conflicts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`package_measure_conflicts` over the feed tables in `feed_dir`."""
     return package_measure_conflicts(feeds.products(spark, feed_dir))
 
 
@@ -244,6 +251,7 @@ def product_price_changes(products: DataFrame) -> DataFrame:
 
 
 def run_product_price_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`product_price_changes` over the feed tables in `feed_dir`."""
     return product_price_changes(feeds.products(spark, feed_dir))
 
 
@@ -418,10 +426,12 @@ def feed_profile(spark: SparkSession, feed_dir: str, approx_sketch_bits: int | N
 
 
 def run_feed_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`feed_profile` over the feed tables in `feed_dir`."""
     return feed_profile(spark, feed_dir)
 
 
 def run_feed_profile_approx(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`feed_profile` over the feed tables in `feed_dir`."""
     return feed_profile(spark, feed_dir, approx_sketch_bits=14)
 
 

@@ -75,14 +75,17 @@ def silver_products(products: DataFrame, stable_id_column: str | None = None, id
 
 
 def run_silver_clients(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`silver_clients` over the feed tables in `feed_dir`."""
     return silver_clients(feeds.clients(spark, feed_dir))
 
 
 def run_silver_addresses(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`silver_addresses` over the feed tables in `feed_dir`."""
     return silver_addresses(feeds.addresses(spark, feed_dir))
 
 
 def run_silver_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """`silver_products` over the feed tables in `feed_dir`."""
     return silver_products(feeds.products(spark, feed_dir))
 
 
