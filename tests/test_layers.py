@@ -43,3 +43,13 @@ def test_gold_in_missing_table_format_fails_naming_table(spark, sf0001, tmp_path
     with pytest.raises(layers.LayerError, match="products"):
         layers.gold_layer(spark, lake, table_format="delta")
     assert spark.read.parquet(f"{lake}/gold/clients_address").count() > 0
+
+
+def test_command_line_full_refresh_and_failure(spark, sf0001, tmp_path, capsys):
+    from strata.__main__ import main
+
+    assert main(["full-refresh", sf0001, str(tmp_path / "lake")]) == 0
+    lines = [x for x in capsys.readouterr().out.splitlines() if x]
+    assert len(lines) == 9 and lines[0].startswith("bronze\tclients\t")
+    assert main(["incremental-silver", sf0001, str(tmp_path / "inc")]) == 0
+    assert main(["bronze", str(tmp_path / "no-feeds"), str(tmp_path / "lake2")]) == 1
