@@ -1,9 +1,10 @@
 """Row validation: one output row per (input row, failed rule).
 
 Rules are boolean column expressions evaluated in one projection; a rule whose expression is
-null (for example a date comparison with a null date) does not fail. Exact repeats are found by
-grouping on every column (combined map-side), so a row present n times yields n - 1 repeat
-failures without ranking the repeats in one task.
+null (for example a date comparison with a null date) does not fail. Identical rows are grouped
+once (combined map-side): each distinct row is judged once and its failures are repeated by its
+count, and a row present n times also yields n - 1 repeat failures. One scan and one shuffle serve
+both, and a group of repeats is never ranked in one task.
 """
 
 from __future__ import annotations
@@ -16,31 +17,35 @@ from pyspark.sql import functions as F
 DUPLICATE_ROW = "duplicate_row"
 
 
-def failed_rules(df: DataFrame, rules: Mapping[str, Column], carry: Sequence[str]) -> DataFrame:
-    """`carry` columns plus `rule`, one row per rule whose condition is true."""
-    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()])
-    return df.select(*carry, F.explode(F.filter(names, lambda x: x.isNotNull())).alias("rule"))
+def distinct_rows(df: DataFrame, count: str = "_n") -> DataFrame:
+    """Each distinct row of `df` once, with the number of times it occurs."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count))
 
 
-def repeated_rows(df: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """`carry` columns plus rule 'duplicate_row', n - 1 times for a row present n times."""
-    counts = df.groupBy(*df.columns).count().where(F.col("count") > 1)
-    repeats = F.array_repeat(F.lit(DUPLICATE_ROW), (F.col("count") - 1).cast("int"))
-    return counts.select(*carry, F.explode(repeats).alias("rule"))
+def failures_of_distinct(rows: DataFrame, rules: Mapping[str, Column], carry: Sequence[str],
+                         count: str = "_n") -> DataFrame:
+    """Failures of rows counted by `distinct_rows`: rule failures repeated by each row's count,
+    then n - 1 repeat failures for a row present n times."""
+    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()])
+    per_rule = rows.select(*carry, count, F.explode(F.filter(names, lambda x: x.isNotNull())).alias("rule"))
+    ruled = per_rule.select(*carry, F.explode(F.array_repeat(F.col("rule"), F.col(count).cast("int"))).alias("rule"))
+    repeats = rows.where(F.col(count) > 1).select(
+        *carry, F.explode(F.array_repeat(F.lit(DUPLICATE_ROW), (F.col(count) - 1).cast("int"))).alias("rule")
+    )
+    return ruled.unionByName(repeats)
 
 
-def validate(df: DataFrame, rules: Mapping[str, Column], carry: Sequence[str], check_repeats: bool = True) -> DataFrame:
-    """All failures of `df`: rule failures followed by repeat failures."""
-    out = failed_rules(df, rules, carry)
-    if check_repeats:
-        out = out.unionByName(repeated_rows(df, carry))
-    return out
+def validate(df: DataFrame, rules: Mapping[str, Column], carry: Sequence[str]) -> DataFrame:
+    """All failures of `df`: rule failures and repeat failures, from one grouping of its rows."""
+    return failures_of_distinct(distinct_rows(df), rules, carry)
 
 
-def passing_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Rows of `df` that fail none of `rules` (repeats are not judged here)."""
+def passing_rows(rows: DataFrame, rules: Mapping[str, Column], count: str = "_n") -> DataFrame:
+    """Rows counted by `distinct_rows` that fail no rule, each once (its other copies are the
+    repeat failures), without the count."""
     cond = None
     for c in rules.values():
         failed = F.coalesce(c, F.lit(False))
         cond = failed if cond is None else cond | failed
-    return df if cond is None else df.where(~cond)
+    kept = rows if cond is None else rows.where(~cond)
+    return kept.drop(count)

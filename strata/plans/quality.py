@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from strata import feeds
 from strata.functions.numbers import is_finite, parse_float_text, strip_space
-from strata.operators.rules import failed_rules, repeated_rows, validate
+from strata.operators.rules import distinct_rows, failures_of_distinct, passing_rows, validate
 from strata.operators.skew import hot_keys, salted_join
 from strata.plans.current import CURRENT_CLIENTS_SQL, current_clients
 from strata.plans.silver import LAT_SQL, LON_SQL, float_sql, strip_sql
@@ -38,16 +38,23 @@ def client_validation(records: DataFrame) -> DataFrame:
     return validate(records, client_rules(), ["client_id", "updated_at", "landed_at", "source_file"])
 
 
-def run_client_validation(spark: SparkSession, feed_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Validate the client feed and store the failures in a quarantine table."""
-    return _store_quarantine(spark, client_validation(feeds.clients(spark, feed_dir)), "clients", quarantine_dir)
+def run_client_validation(spark: SparkSession, feed_dir: str, quarantine_dir: str | None = None,
+                          passed_dir: str | None = None) -> DataFrame:
+    """Validate the client feed: store the failures in a quarantine table and pass the rows that
+    fail nothing on to a table of validated rows; returns the stored failures."""
+    records = feeds.clients(spark, feed_dir)
+    passed = passing_rows(distinct_rows(records), client_rules())
+    write_table(passed, passed_dir or fresh_folder(spark, "validated-clients"), "parquet", "overwrite",
+                table="validated clients")
+    return _store_quarantine(spark, client_validation(records), "clients", quarantine_dir)
 
 
-def known_client_flag(addresses: DataFrame, clients: DataFrame, flag: str = "_known") -> DataFrame:
+def known_client_flag(addresses: DataFrame, clients: DataFrame, flag: str = "_known", hot: dict | None = None) -> DataFrame:
     """`addresses` with a boolean column that is true when its client_id equals a client_records
     client_id exactly. The distinct client ids are joined with hot address keys salted."""
     ids = clients.select("client_id").where(F.col("client_id").isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return salted_join(addresses, ids, "client_id", "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return salted_join(addresses, ids, "client_id", "left", hot=hot).withColumn(
+        flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def address_validation(addresses: DataFrame, clients: DataFrame) -> DataFrame:
@@ -55,7 +62,10 @@ def address_validation(addresses: DataFrame, clients: DataFrame) -> DataFrame:
     exact repeats."""
     lat = parse_float_text(F.col("lat"), "float")
     lon = parse_float_text(F.col("lon"), "float")
-    flagged = known_client_flag(addresses, clients)
+    # Identical rows are grouped first, so the client lookup joins each distinct row once; the hot
+    # client ids are measured on the raw key column.
+    hot = hot_keys(addresses.select("client_id"), "client_id")
+    flagged = known_client_flag(distinct_rows(addresses), clients, hot=hot)
     rules = {
         "null_required": F.col("client_id").isNull() | F.col("address_id").isNull(),
         "bad_lat": ~is_finite(lat) | (F.abs(lat) > 90),
@@ -63,7 +73,7 @@ def address_validation(addresses: DataFrame, clients: DataFrame) -> DataFrame:
         "unknown_client": F.col("client_id").isNotNull() & ~F.col("_known"),
     }
     carry = ["address_id", "client_id", "landed_at", "source_file"]
-    return failed_rules(flagged, rules, carry).unionByName(repeated_rows(addresses, carry))
+    return failures_of_distinct(flagged, rules, carry)
 
 
 def run_address_validation(spark: SparkSession, feed_dir: str, quarantine_dir: str | None = None) -> DataFrame:

@@ -23,3 +23,14 @@ def test_quality_job_matches_sql(spark, job, sql, tables):
 
     feed_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     assert_same_rows(job(spark, feed_dir), feed_dir, sql)
+
+
+def test_client_validation_passes_on_clean_rows(spark, odd, tmp_path):
+    from tests.compare import assert_same_rows
+
+    quality.run_client_validation(spark, odd, str(tmp_path / "q"), str(tmp_path / "ok"))
+    passed = spark.read.parquet(str(tmp_path / "ok"))
+    assert_same_rows(passed, odd, """
+        SELECT DISTINCT * FROM client_records
+        WHERE client_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
+          AND NOT coalesce(updated_at < created_at, false) AND NOT coalesce(date_of_birth > created_at, false)""")
