@@ -50,3 +50,19 @@ def test_no_python_evaluation(spark, sf001, job):
 def test_shipping_load_needs_only_the_upsert_shuffle(spark, sf001):
     text = plan(analytics.run_product_shipping_load(spark, sf001))
     assert text.count("Exchange hashpartitioning") <= 1
+
+
+def test_gold_join_salts_the_hub_client(spark, sf001):
+    from strata import feeds
+    from strata.operators.skew import hot_keys
+
+    hot = hot_keys(feeds.addresses(spark, sf001).select("client_id"), "client_id")
+    assert hot, "the tables hold a delivery hub owning a large share of the addresses"
+    text = plan(gold.run_gold_clients_address(spark, sf001))
+    assert "_salt" in text and "pmod(xxhash64" in text
+
+
+def test_merges_aggregate_instead_of_ranking(spark, sf001):
+    text = plan(current.run_gold_clients_address_current(spark, sf001))
+    assert "Window" not in text
+    assert "partial_max" in text
