@@ -78,12 +78,12 @@ def _bucket_rows(bucket: np.ndarray, buckets: int, columns: dict[str, np.ndarray
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
     filled = np.flatnonzero(np.diff(edges))
     first = pa.array(np.append(edges[filled], len(order)), pa.int32())
-    lists = [pa.ListArray.from_arrays(first, pa.array(c[order].view(np.int64) if c.dtype == np.uint64 else c[order], pa.int64())) for c in columns.values()]
+    lists = [pa.ListArray.from_arrays(first, pa.array(c[order].view(np.int64) if c.dtype == np.uint64 else c[order])) for c in columns.values()]
     return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *lists], ["bucket", *columns])
 
 
 def _flat(group: pa.Table, name: str) -> np.ndarray:
-    return group.column(name).combine_chunks().flatten().to_numpy()
+    return group.column(name).combine_chunks().flatten().to_numpy().astype(np.int64, copy=False)
 
 
 def _by_document(doc_id: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
@@ -104,7 +104,7 @@ def anchored_fragments(documents: DataFrame, buckets: int) -> DataFrame:
                 document, start, windows, anchor, content = _fragments(data, offsets)
                 if len(start):
                     doc_id = rows.column("doc_id").to_numpy()[document]
-                    columns = {"ids": doc_id, "starts": start, "windows": windows, "anchors": anchor, "contents": content}
+                    columns = {"ids": doc_id, "starts": start.astype(np.int32), "windows": windows.astype(np.int32), "anchors": anchor, "contents": content}
                     yield _bucket_rows((anchor % np.uint64(buckets)).astype(np.int64), buckets, columns)
 
     def compare(group: pa.Table) -> pa.Table:
@@ -127,7 +127,7 @@ def anchored_fragments(documents: DataFrame, buckets: int) -> DataFrame:
             out.append(pa.table({"bucket": pa.array(np.full(n, group.column("bucket")[0].as_py()), pa.int32()), "known": pa.array(np.full(n, known), pa.int32())} | found))
         return pa.concat_tables(out)
 
-    lists = "ids array<long>, starts array<long>, windows array<long>, anchors array<long>, contents array<long>"
+    lists = "ids array<long>, starts array<int>, windows array<int>, anchors array<long>, contents array<long>"
     blobs = documents.mapInArrow(cut, f"bucket int, {lists}")
     return blobs.groupBy("bucket").applyInArrow(compare, "bucket int, known int, doc_id long, starts array<long>, windows array<long>")
 
