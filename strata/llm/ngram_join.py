@@ -234,8 +234,10 @@ def set_segments(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(cut, "doc_id long, part int, shingles array<long>")
 
 
-def linked_pairs(pairs: DataFrame, segments: DataFrame, sizes: DataFrame) -> DataFrame:
+def linked_pairs(pairs: DataFrame, documents: DataFrame, sizes: DataFrame) -> DataFrame:
     """The pairs whose overlap reaches the threshold: counted per part of the order, then summed."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    segments = set_segments(documents.join(wanted, "doc_id", "left_semi")).checkpoint()
     one, two = (segments.select(F.col("doc_id").alias(c), "part", F.col("shingles").alias(f"in_{c}")) for c in ("a", "b"))
     overlap = pairs.join(one, "a").join(two, ["b", "part"]).groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("both"))
     size = lambda c: sizes.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"))
@@ -270,14 +272,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared = shared.select("fragment", F.col("head").alias("doc_id"), "size", "shingles").dropDuplicates(["fragment", "doc_id"])
     shared = shared.join(heads.select(F.col("head").alias("doc_id"), "bitmap"), "doc_id").checkpoint()
 
-    segments = set_segments(documents.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")).checkpoint()
     links, components = None, None
     for every in (*[False] * STAR_ROUNDS, True):
         placed = shared.withColumn("component", F.col("doc_id"))
         if components is not None:
             placed = shared.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         pairs = propose_pairs(placed, every).checkpoint()
-        found = linked_pairs(pairs, segments, sizes).checkpoint()
+        found = linked_pairs(pairs, documents, sizes).checkpoint()
         links = found if links is None else links.unionByName(found)
         edges = links.select(F.col("a").alias("link"), F.explode(F.array("a", "b")).alias("node"))
         components = connected_components(edges).withColumnRenamed("node", "doc_id")
