@@ -32,6 +32,7 @@ PERCENT = 75
 FRAGMENT_SHINGLES = 3_000_000
 #: Parts that a set is cut into to count overlaps.
 OVERLAP_PARTS = 8
+FIRST_PARTS = 2
 #: Rounds that pair one document of each list with the others, before all pairs that are left.
 STAR_ROUNDS = 1
 BUCKET_BITS = 22
@@ -218,30 +219,37 @@ def _distinct(pairs: np.ndarray) -> np.ndarray:
 
 
 def set_segments(documents: DataFrame) -> DataFrame:
-    """(doc_id, part, shingles): every document's set, cut into `OVERLAP_PARTS` parts of the order."""
+    """(doc_id, part, shingles): every document's set, cut into `OVERLAP_PARTS` parts of the order.
+    Within a part, 32 of a shingle's other bits tell it apart."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array([(k << 64) // OVERLAP_PARTS for k in range(1, OVERLAP_PARTS)], dtype=np.uint64)
         for batch in batches:
             for rows, data, offsets in pieces(batch, "text"):
                 sets = shingle_sets(data, offsets)
-                parts = [p.view(np.int64) for own in sets for p in np.split(own, np.searchsorted(own, edges))]
+                parts = [p.astype(np.uint32).view(np.int32) for own in sets for p in np.split(own, np.searchsorted(own, edges))]
                 ids = np.repeat(rows.column("doc_id").to_numpy(), OVERLAP_PARTS)
                 part = np.tile(np.arange(OVERLAP_PARTS, dtype=np.int32), len(sets))
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(p) for p in parts]), pa.int32()), pa.array(np.concatenate(parts)))
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(part), lists], ["doc_id", "part", "shingles"])
 
-    return documents.mapInArrow(cut, "doc_id long, part int, shingles array<long>")
+    return documents.mapInArrow(cut, "doc_id long, part int, shingles array<int>")
 
 
 def linked_pairs(pairs: DataFrame, documents: DataFrame, sizes: DataFrame) -> DataFrame:
     """The pairs whose overlap reaches the threshold: counted per part of the order, then summed."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     segments = set_segments(documents.join(wanted, "doc_id", "left_semi")).checkpoint()
-    one, two = (segments.select(F.col("doc_id").alias(c), "part", F.col("shingles").alias(f"in_{c}")) for c in ("a", "b"))
-    overlap = pairs.join(one, "a").join(two, ["b", "part"]).groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("both"))
     size = lambda c: sizes.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"))
-    return overlap.join(size("a"), "a").join(size("b"), "b").where(f"100 * both >= {PERCENT} * (n_a + n_b - both)").select("a", "b")
+    pairs = pairs.join(size("a"), "a").join(size("b"), "b").withColumns({"both": F.lit(0), "left_a": F.col("n_a"), "left_b": F.col("n_b")})
+    # The first parts rule out most pairs: what they leave open can add no more than the smaller rest.
+    for some in (F.col("part") < FIRST_PARTS, F.col("part") >= FIRST_PARTS):
+        one, two = (segments.where(some).select(F.col("doc_id").alias(c), "part", F.col("shingles").alias(f"in_{c}")) for c in ("a", "b"))
+        pairs = pairs.join(one, "a").join(two, ["b", "part"]).groupBy("a", "b", "n_a", "n_b").agg(
+            (F.first("both") + F.sum(F.size(F.array_intersect("in_a", "in_b")))).alias("both"),
+            (F.first("left_a") - F.sum(F.size("in_a"))).alias("left_a"), (F.first("left_b") - F.sum(F.size("in_b"))).alias("left_b"),
+        ).where(f"100 * (both + least(left_a, left_b)) >= {PERCENT} * (n_a + n_b - both - least(left_a, left_b))")
+    return pairs.select("a", "b")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
