@@ -60,9 +60,32 @@ def _signature(own: np.ndarray) -> bytes | None:
 
 
 def _bitmap(own: np.ndarray) -> bytes:
-    """Each shingle flips one of `BITMAP_BITS` bits, so the bits in which two bitmaps differ are at
-    most the shingles in which the sets do."""
-    return np.packbits(np.bincount((own % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) & 1 == 1).tobytes()
+    """Each shingle flips one bit, so the bits in which two bitmaps differ are at most the shingles in
+    which the sets do. Larger sets have wider bitmaps, a power of two from `BITMAP_BITS` on."""
+    width = max(BITMAP_BITS, 1 << (len(own) - 1).bit_length()) if len(own) else BITMAP_BITS
+    return np.packbits(np.bincount((own % np.uint64(width)).astype(np.int64), minlength=width) & 1 == 1).tobytes()
+
+
+def _fold(bitmap: bytes, width: int) -> np.ndarray:
+    """The bitmap as it would be at a smaller width."""
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, dtype=np.uint64).reshape(-1, width // 64), axis=0)
+
+
+def _may_link(bitmaps: list[bytes], widths: np.ndarray, sizes: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which of the pairs (x, y) of documents can still reach the threshold, by their bitmaps."""
+    allowed, common = np.ones(len(x), dtype=bool), np.minimum(widths[x], widths[y])
+    for width in np.unique(common).tolist():
+        at = np.flatnonzero(common == width)
+        used = np.unique(np.concatenate([x[at], y[at]]))
+        folded = np.stack([_fold(bitmaps[k], width) for k in used.tolist()]).T
+        a, b = np.searchsorted(used, x[at]), np.searchsorted(used, y[at])
+        differ = np.zeros(len(at), dtype=np.int64)
+        for word in folded:
+            differ += np.bitwise_count(word[a] ^ word[b])
+        both = sizes[x[at]] + sizes[y[at]]
+        most = (both - differ) // 2
+        allowed[at] = 100 * most >= PERCENT * (both - most)
+    return allowed
 
 
 def _buckets(shingles: np.ndarray) -> np.ndarray:
@@ -172,7 +195,8 @@ def propose_pairs(shared: DataFrame, every: bool) -> DataFrame:
         shingles, ids, sizes, parts = lists.flatten().to_numpy(), column("doc_id")[row], column("size")[row], column("component")[row]
         # A document with more shared shingles has fewer of its own, so it stands nearer to its family.
         richness = -lists.value_lengths().to_numpy()[row]
-        bitmaps = np.frombuffer(b"".join(group.column("bitmap").to_pylist()), dtype=np.uint64).reshape(len(group), -1)
+        bitmaps = group.column("bitmap").to_pylist()
+        widths, sizes_of = np.array([8 * len(b) for b in bitmaps]), column("size")
         order = np.lexsort((ids, parts, shingles) if every else (ids, richness, shingles))
         shingles, ids, sizes, parts, row = shingles[order], ids[order], sizes[order], parts[order], row[order]
         n = len(ids)
@@ -198,11 +222,7 @@ def propose_pairs(shared: DataFrame, every: bool) -> DataFrame:
             y = np.arange(len(x)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first_partner[some], count)
             fits = (parts[x] != parts[y]) & (100 * np.minimum(sizes[x], sizes[y]) >= PERCENT * np.maximum(sizes[x], sizes[y]))
             x, y = x[fits], y[fits]
-            differ = np.zeros(len(x), dtype=np.int64)
-            for word in bitmaps.T:
-                differ += np.bitwise_count(word[row[x]] ^ word[row[y]])
-            both, most = sizes[x] + sizes[y], (sizes[x] + sizes[y] - differ) // 2
-            fits = 100 * most >= PERCENT * (both - most)
+            fits = _may_link(bitmaps, widths, sizes_of, row[x], row[y])
             a, b = ids[x[fits]], ids[y[fits]]
             pairs = np.stack([np.minimum(a, b), np.maximum(a, b)], 1)
             found.append(_distinct(pairs))
