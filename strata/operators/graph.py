@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators.skew import hot_keys, salted_join
 
 
-def connected_components(edges: DataFrame, node: str = "node", link: str = "link", max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
     """(node, component) for every node of `edges`; component is the smallest node id of the
     node's connected component."""
     edges = edges.select(F.col(node).alias("node"), F.col(link).alias("link")).where(
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, node: str = "node", link: str = "link
     # Links shared by a large share of the nodes (one email used by many clients) are found once;
     # their edges are salted when the links' labels are sent back to the nodes.
     popular_links = hot_keys(edges, "link")
-    for _ in range(max_rounds):
+    while True:
         link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
         pulled = (
             salted_join(edges, link_label, "link", "inner", hot=popular_links)

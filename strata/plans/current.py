@@ -71,7 +71,9 @@ def _read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataF
         df = spark.read.schema(schema).parquet(path)
         df.limit(1).collect()
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -11,6 +11,7 @@ every feed row exactly once.
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,8 @@ FEED_RULES = {
 }
 SILVER_SCHEMAS = {"clients": CLIENT_FIELDS, "addresses": SILVER_ADDRESSES, "products": SILVER_PRODUCTS}
 RUN = "run_id"
+#: Low bits of a run id that tell the attempts of one run apart.
+ATTEMPT_BITS = 40
 COMMITS_SCHEMA = "run_id long, clients timestamp, addresses timestamp, products timestamp"
 
 
@@ -37,7 +40,9 @@ def _commits(spark: SparkSession, lake_dir: str) -> DataFrame | None:
         df = spark.read.schema(COMMITS_SCHEMA).parquet(f"{lake_dir}/_commits")
         df.schema
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -60,7 +65,8 @@ def stage_run(spark: SparkSession, feed_dir: str, lake_dir: str, landed_until=No
     """Store the silver rows of every feed row landed after the committed marks (and, when given,
     not after `landed_until`) in the next run's partitions, without committing."""
     last_id, marks = last_commit(spark, lake_dir)
-    run_id = last_id + 1
+    # A new number for every attempt, above all committed ones: what a stopped run left is never read.
+    run_id = ((last_id >> ATTEMPT_BITS) + 1 << ATTEMPT_BITS) + secrets.randbits(ATTEMPT_BITS)
     new_marks = {}
     for name, (table, rule) in FEED_RULES.items():
         rows = feeds.load_feed(spark, feed_dir, table)
@@ -96,9 +102,10 @@ def refresh_silver(spark: SparkSession, feed_dir: str, lake_dir: str, landed_unt
 
 def committed_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
     """A silver table as of the last committed run."""
-    last_id, _ = last_commit(spark, lake_dir)
+    commits = _commits(spark, lake_dir)
+    committed = (spark.createDataFrame([], COMMITS_SCHEMA) if commits is None else commits).select(RUN).distinct()
     schema = T.StructType(SILVER_SCHEMAS[name].fields + [T.StructField(RUN, T.LongType())])
-    return spark.read.schema(schema).parquet(f"{lake_dir}/silver/{name}").where(F.col(RUN) <= last_id).drop(RUN)
+    return spark.read.schema(schema).parquet(f"{lake_dir}/silver/{name}").join(committed, RUN, "left_semi").drop(RUN)
 
 
 def committed_counts(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ CSV_WRITE_DEFAULTS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "false",
+    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",

@@ -53,7 +53,9 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | str | None
             reader = reader.schema(schema)
         df = reader.parquet(path)
         df.schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         if schema is None:
             return None
         df = spark.createDataFrame([], schema)
