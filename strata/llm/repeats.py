@@ -91,7 +91,7 @@ def _by_document(doc_id: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str
     order = np.argsort(doc_id, kind="stable")
     ids, first = np.unique(doc_id[order], return_index=True)
     first = pa.array(np.append(first, len(order)), pa.int32())
-    return {"doc_id": pa.array(ids, pa.int64())} | {k: pa.ListArray.from_arrays(first, pa.array(c[order], pa.int64())) for k, c in columns.items()}
+    return {"doc_id": pa.array(ids, pa.int64())} | {k: pa.ListArray.from_arrays(first, pa.array(c[order], pa.int32())) for k, c in columns.items()}
 
 
 def anchored_fragments(documents: DataFrame, buckets: int) -> DataFrame:
@@ -129,7 +129,7 @@ def anchored_fragments(documents: DataFrame, buckets: int) -> DataFrame:
 
     lists = "ids array<long>, starts array<int>, windows array<int>, anchors array<long>, contents array<long>"
     blobs = documents.mapInArrow(cut, f"bucket int, {lists}")
-    return blobs.groupBy("bucket").applyInArrow(compare, "bucket int, known int, doc_id long, starts array<long>, windows array<long>")
+    return blobs.groupBy("bucket").applyInArrow(compare, "bucket int, known int, doc_id long, starts array<int>, windows array<int>")
 
 
 def refine(places: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -209,7 +209,7 @@ def repeated_windows(documents: DataFrame, fragments: DataFrame, buckets: int) -
     blobs = documents.join(own, "doc_id").select("doc_id", "text", "fragments").mapInArrow(
         cut, "bucket int, ids array<long>, starts array<long>, windows array<long>, bodies binary"
     )
-    return blobs.groupBy("bucket").applyInArrow(compare, "doc_id long, starts array<long>, windows array<long>")
+    return blobs.groupBy("bucket").applyInArrow(compare, "doc_id long, starts array<int>, windows array<int>")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
