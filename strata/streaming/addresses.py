@@ -2,24 +2,30 @@
 
 Enrichment joins each micro-batch with the fixed current-client table, salting the batch's hot
 client ids, and stores the batch's rows in its own partition (exactly once across restarts).
-De-duplication uses Spark's streaming `dropDuplicates` over every column with a watermark on
-landed_at: exact repeats share their landing time, so state for a landing time is dropped once
-later landings arrive, and the file sink's commit log gives exactly-once output.
+De-duplication compares each micro-batch with the rows already stored. Exact repeats share their
+landing time and the stored rows are partitioned by landing date, so a batch reads back only the
+dates it carries itself; a landing may be spread over any number of files and micro-batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.skew import salted_join
 from strata.plans.current import current_clients
 from strata.schemas import ADDRESS_RECORDS
-from strata.streaming.core import read_batches, read_stream, run_until_done, start_batches, write_batch
+from strata.streaming.core import BATCH, read_batches, read_stream, run_until_done, start_batches, write_batch
+from strata.workspace import ensure_checkpoint_dir
 
 CLIENT_DETAILS = ["first_name", "last_name", "email", "phone_number", "status"]
 ENRICHED = ("address_id string, client_id string, landed_at timestamp, first_name string, last_name string, "
             "email string, phone_number string, status string, batch_id long")
+LANDED_ON = "landed_on"
+STORED_ADDRESSES = T.StructType(
+    ADDRESS_RECORDS.fields + [T.StructField(LANDED_ON, T.DateType()), T.StructField(BATCH, T.LongType())]
+)
 
 
 def active_client_details(client_records: DataFrame) -> DataFrame:
@@ -34,7 +40,8 @@ def enrich_batch(batch: DataFrame, clients: DataFrame, batch_id: int, out_dir: s
 
 def start_address_enrichment(spark: SparkSession, source_dir: str, client_records: DataFrame, out_dir: str,
                              checkpoint_dir: str, files_per_batch: int = 1):
-    clients = active_client_details(client_records)
+    ensure_checkpoint_dir(spark)
+    clients = active_client_details(client_records).checkpoint(eager=True)  # merged once, not per batch
     stream = read_stream(spark, source_dir, ADDRESS_RECORDS, files_per_batch)
     return start_batches(stream, lambda df, bid: enrich_batch(df, clients, bid, out_dir), checkpoint_dir)
 
@@ -45,21 +52,25 @@ def run_address_enrichment(spark: SparkSession, source_dir: str, client_records:
     return read_batches(spark, out_dir, ENRICHED).drop("batch_id")
 
 
-def dedup_addresses(stream: DataFrame) -> DataFrame:
-    """Exact repeat rows dropped; state is bounded by the landing-time watermark."""
-    return stream.withWatermark("landed_at", "0 seconds").dropDuplicates(ADDRESS_RECORDS.fieldNames())
+def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Store the distinct rows of the batch that no earlier batch stored."""
+    rows = batch.select(*ADDRESS_RECORDS.fieldNames(), F.to_date("landed_at").alias(LANDED_ON)).persist()
+    try:
+        first, last = rows.agg(F.min(LANDED_ON), F.max(LANDED_ON)).first()
+        stored = read_batches(spark, out_dir, STORED_ADDRESSES, before=batch_id)
+        same_dates = stored.where(F.col(LANDED_ON).between(F.lit(first), F.lit(last))).select(*rows.columns)
+        write_batch(rows.subtract(same_dates), out_dir, batch_id, partition_by=[LANDED_ON])
+    finally:
+        rows.unpersist()
 
 
 def start_address_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 1):
-    stream = dedup_addresses(read_stream(spark, source_dir, ADDRESS_RECORDS, files_per_batch))
-    return (
-        stream.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-        .outputMode("append").trigger(availableNow=True).start()
-    )
+    stream = read_stream(spark, source_dir, ADDRESS_RECORDS, files_per_batch)
+    return start_batches(stream, lambda df, bid: dedup_batch(spark, df, bid, out_dir), checkpoint_dir)
 
 
 def run_address_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                       files_per_batch: int = 1) -> DataFrame:
     run_until_done(start_address_dedup(spark, source_dir, out_dir, checkpoint_dir, files_per_batch))
-    return spark.read.schema(ADDRESS_RECORDS).parquet(out_dir)
+    return read_batches(spark, out_dir, STORED_ADDRESSES).select(*ADDRESS_RECORDS.fieldNames())

@@ -9,7 +9,7 @@ output exactly once across stops and restarts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +31,14 @@ def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_
     )
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Store `df` as the output of micro-batch `batch_id`, replacing an earlier attempt of the
-    same batch."""
+    same batch. `partition_by` names columns to partition by before the batch number."""
     (
         df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*partition_by, BATCH)
         .parquet(path)
     )
 

@@ -1,60 +1,65 @@
 """Price change events from a stream of product extractions.
 
-A custom stateful operator (`applyInPandasWithState`) keeps the last price of each product id.
-Within a micro-batch a product's rows (usually one or two extractions) are ordered by landing time
-then price; each price different from the current one emits a change and becomes current. State is
-kept in the query's checkpoint, so a restart continues from the last committed prices.
+A product's prices are taken in order of landing time, then price; each price that differs from the
+one before it is a change. Every micro-batch stores its distinct (id, landed_at, price) rows with the
+price before them. A landing may be spread over several files and batches: a later batch then stores
+the product's rows from its own first landing time on again, and the newest version of a row counts.
+The stored rows are the state as well, so a restart continues from the last stored batch. Only about
+one row per product extraction is kept, and a batch reads back only the products it carries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.schemas import PRODUCT_RECORDS
-from strata.streaming.core import read_stream, run_until_done
+from strata.streaming.core import read_batches, read_stream, run_until_done, start_batches, write_batch
 
-CHANGES = "id long, landed_at timestamp, old_price float, new_price float"
-STATE = "price float"
+PRICES = "id long, landed_at timestamp, price float, old_price float, batch_id long"
+OBSERVED = ["id", "landed_at", "price"]
 
 
-def emit_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    current = state.get[0] if state.exists else None
-    out = []
-    for pdf in batches:
-        for row in pdf.sort_values(["landed_at", "price"], kind="mergesort").itertuples(index=False):
-            if current is None:
-                current = row.price
-            elif row.price != current:
-                out.append((key[0], row.landed_at, current, row.price))
-                current = row.price
-    state.update((current,))
-    yield pd.DataFrame(out, columns=["id", "landed_at", "old_price", "new_price"])
+def with_previous_price(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct prices of `batch`, and the stored ones of the same products that landed no earlier than
+    the batch's first landing, each with the product's previous price (null for its first)."""
+    first = batch.agg(F.min("landed_at")).first()[0]
+    known = stored.select(*OBSERVED).join(batch.select("id").distinct(), "id", "left_semi")
+    # Of all that landed before the batch, one row per product matters: its last price.
+    last = known.where(F.col("landed_at") < F.lit(first)).groupBy("id").agg(
+        F.max(F.struct("landed_at", "price")).alias("last")
+    ).select("id", "last.landed_at", "last.price")
+    same_landings = known.where(F.col("landed_at") >= F.lit(first))
+    prices = batch.unionByName(same_landings).unionByName(last).distinct()
+    previous = F.lag("price").over(Window.partitionBy("id").orderBy("landed_at", "price"))
+    return prices.withColumn("old_price", previous).where(F.col("landed_at") >= F.lit(first))
 
 
-def price_changes(stream: DataFrame) -> DataFrame:
-    priced = stream.where(F.col("id").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")).select(
-        "id", "landed_at", "price"
-    )
-    return priced.groupBy("id").applyInPandasWithState(
-        emit_changes, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def store_prices(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    priced = batch.where(F.col("id").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
+    rows = priced.select(*OBSERVED).distinct().persist()
+    try:
+        stored = read_batches(spark, out_dir, PRICES, before=batch_id)
+        write_batch(with_previous_price(rows, stored), out_dir, batch_id)
+    finally:
+        rows.unpersist()
 
 
 def start_price_changes(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 1):
-    stream = price_changes(read_stream(spark, source_dir, PRODUCT_RECORDS, files_per_batch))
-    return (
-        stream.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-        .outputMode("append").trigger(availableNow=True).start()
+    stream = read_stream(spark, source_dir, PRODUCT_RECORDS, files_per_batch)
+    return start_batches(stream, lambda df, bid: store_prices(spark, df, bid, out_dir), checkpoint_dir)
+
+
+def price_changes_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(id, landed_at, old_price, new_price) of every change among the prices stored in `out_dir`."""
+    newest = read_batches(spark, out_dir, PRICES).groupBy(*OBSERVED).agg(F.max_by("old_price", "batch_id").alias("old_price"))
+    return newest.where(F.col("old_price") != F.col("price")).select(
+        "id", "landed_at", "old_price", F.col("price").alias("new_price")
     )
 
 
 def run_price_changes(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                       files_per_batch: int = 1) -> DataFrame:
     run_until_done(start_price_changes(spark, source_dir, out_dir, checkpoint_dir, files_per_batch))
-    return spark.read.schema(CHANGES).parquet(out_dir)
+    return price_changes_result(spark, out_dir)
