@@ -12,7 +12,7 @@ def feed_path(feed_dir: str, table: str) -> str:
 
 
 def load_feed(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
-    """Read one feed table (client_records, address_records, product_records or landed_files)
+    """Read one feed table (client_records, address_records, product_records, landed_files or product_listings)
     stored as Parquet under `feed_dir`, applying its declared schema."""
     return spark.read.schema(FEED_TABLES[table]).parquet(feed_path(feed_dir, table))
 
@@ -31,3 +31,7 @@ def products(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, feed_dir: str) -> DataFrame:
     return load_feed(spark, feed_dir, "landed_files")
+
+
+def listings(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return load_feed(spark, feed_dir, "product_listings")

@@ -8,14 +8,26 @@ their old contents.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import feeds
 from strata.plans.gold import gold_clients_address, gold_packages, gold_products
+from strata.plans.landing import typed_records
 from strata.plans.silver import silver_addresses, silver_clients, silver_products
-from strata.schemas import CLIENT_FIELDS, ADDRESS_RECORDS, CLIENT_RECORDS, PRODUCT_RECORDS, SILVER_ADDRESSES, SILVER_PRODUCTS
+from strata.schemas import (
+    ADDRESS_RECORDS,
+    CLIENT_FIELDS,
+    CLIENT_RECORDS,
+    FEEDS,
+    PRODUCT_RECORDS,
+    SILVER_ADDRESSES,
+    SILVER_PRODUCTS,
+)
 from strata.sinks.files import write_table
+from strata.sources.landing import distinct_files, file_deliveries, json_records
 from strata.workspace import fresh_folder
 
 BRONZE = {"clients": ("client_records", CLIENT_RECORDS), "addresses": ("address_records", ADDRESS_RECORDS),
@@ -79,6 +91,30 @@ def bronze_layer(spark: SparkSession, feed_dir: str, lake_dir: str) -> DataFrame
     return stored_counts(spark, "bronze", paths)
 
 
+def bronze_from_json(landed: DataFrame, lake_dir: str) -> DataFrame:
+    """Store the landed JSON and JSON Lines files of the three feeds as bronze Parquet, replacing earlier
+    contents, and report per table its rows, rows with a key, and list elements (coordinates or
+    packages). Fields bind by exact name; missing or mistyped ones are null, and a document that
+    does not parse gives one row of nulls. `silver_layer` runs on the result."""
+    reports = []
+    for name, (_, schema) in BRONZE.items():
+        files = landed.where((F.col("feed") == name) & F.col("format").isin("json", "jsonl"))
+        no_text = F.lit(None).cast("array<string>")
+        records = json_records(distinct_files(files)).select(
+            "*", F.lit("json").alias("kind"), no_text.alias("names"), no_text.alias("values")
+        )
+        path = table_path(lake_dir, "bronze", name)
+        _store(typed_records(records, file_deliveries(files), name).select(*schema.fieldNames()), path, "bronze", name)
+        key = FEEDS[name][1]
+        lists = {"addresses": "coordinates", "products": "packages"}
+        elements = F.coalesce(F.sum(F.array_size(lists[name])), F.lit(0)) if name in lists else F.lit(0)
+        stored = _read(landed.sparkSession, path, "bronze", name, schema)
+        reports.append(stored.agg(F.count(F.lit(1)).alias("row_count"), F.count(key).alias("keyed_rows"),
+                                  elements.cast("bigint").alias("list_elements"))
+                       .select(F.lit(name).alias("table_name"), "row_count", "keyed_rows", "list_elements"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def silver_layer(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Refresh silver clients, addresses and products from stored bronze."""
     rules = {"clients": (silver_clients, CLIENT_RECORDS), "addresses": (silver_addresses, ADDRESS_RECORDS),
@@ -126,6 +162,11 @@ def run_bronze_layer(spark: SparkSession, feed_dir: str, lake_dir: str | None =
     return bronze_layer(spark, feed_dir, lake_dir or fresh_folder(spark, "lake"))
 
 
+def run_bronze_from_json(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """`bronze_from_json` over the landed files in `feed_dir`."""
+    return bronze_from_json(feeds.landed_files(spark, feed_dir), lake_dir or fresh_folder(spark, "lake"))
+
+
 def run_silver_layer(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Silver from a lake whose bronze is landed first when the lake is new."""
     lake = lake_dir or fresh_folder(spark, "lake")

@@ -1,17 +1,17 @@
 """Learned jobs built on Spark MLlib: delivery zones by k-means over address coordinates and a
-product category classifier over product and package names.
+category classifier over the names and package types of product listings.
 
 Both train with Spark's distributed estimators (k-means|| initialisation, Lloyd iterations and a
 multinomial naive Bayes fit are aggregations over partitions) and score with plain projections, so
-neither moves data through the driver beyond the fitted model (k centres, or one weight per hashed
-term and category)."""
+neither moves data through the driver beyond the fitted model (k centres, or one weight per word
+and category)."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from strata import feeds
 from strata.functions.geo import haversine_km
 from strata.functions.text import normalize_category
 from strata.plans.analytics import standardize_addresses
-from strata.plans.current import current_addresses, current_products
+from strata.plans.current import current_addresses
 
 
 def delivery_zones(addresses: DataFrame, zones: int = 12, seed: int = 7, max_iter: int = 20) -> DataFrame:
@@ -45,7 +45,6 @@ def delivery_zones(addresses: DataFrame, zones: int = 12, seed: int = 7, max_ite
     centre_lat = F.element_at(F.array(*[F.lit(float(c[1])) for c in centres]), F.col("zone") + 1)
     centre_lon = F.element_at(F.array(*[F.lit(float(c[0]) / scale) for c in centres]), F.col("zone") + 1)
     scored = model.transform(features)
-    features.unpersist()
     return scored.select(
         "address_id", "client_id", "lat", "lon", F.col("zone").cast("int").alias("zone"),
         centre_lat.alias("zone_lat"), centre_lon.alias("zone_lon"),
@@ -58,21 +57,24 @@ def run_delivery_zone_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
     return delivery_zones(feeds.addresses(spark, feed_dir))
 
 
-def product_text(products: DataFrame) -> DataFrame:
-    """Current products with `text`: the product name followed by its package type names."""
-    cur = current_products(products)
-    types = F.array_join(F.transform(F.coalesce(F.col("packages"), F.array()), lambda p: p["typeName"]), " ")
-    return cur.select("id", "name", F.col("category"), F.concat_ws(" ", F.col("name"), types).alias("text"))
+def listing_text(listings: DataFrame) -> DataFrame:
+    """Listings with `text`, the name followed by the package type names, and `label_text`, the
+    category trimmed and lower-cased. Null names and package types add no words."""
+    return listings.select(
+        "listing_id", F.concat_ws(" ", "name", F.array_join("package_types", " ")).alias("text"),
+        normalize_category(F.col("category")).alias("label_text"),
+    )
 
 
-def category_pipeline(features: int = 1 << 16) -> Pipeline:
-    """Tokens of the text, hashed term counts, and a multinomial naive Bayes model over the
-    normalised category; with uninformative text it falls back to the category prior."""
+def category_pipeline(words: int = 1 << 18) -> Pipeline:
+    """Word counts of the text over the `words` most frequent words, and a multinomial naive Bayes
+    model over the normalised category; without a known word it falls back to the category prior.
+    Smoothing is light because most words are series names that occur only a few times."""
     return Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=words),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),
     ])
 
 
@@ -90,18 +92,17 @@ def predict_categories(model, rows: DataFrame) -> DataFrame:
     return decode.transform(scored).withColumn("probability", F.array_max(vector_to_array("probability")))
 
 
-def product_category_classifier(products: DataFrame) -> DataFrame:
-    """Current products whose category is missing, labelled by a classifier trained on the current
-    products whose category is known (normalised: trimmed, lower-cased)."""
-    rows = product_text(products).withColumn("label_text", normalize_category(F.col("category")))
-    known = rows.where(F.col("label_text").isNotNull() & (F.col("label_text") != ""))
-    missing = rows.where(F.col("label_text").isNull() | (F.col("label_text") == ""))
-    model = train_category_model(known)
-    return predict_categories(model, missing.withColumn("label_text", F.lit(None).cast("string"))).select(
-        "id", "name", "predicted_category", "probability"
-    )
+def product_category_classifier(listings: DataFrame, hold_out: int = 5) -> DataFrame:
+    """(listing_id, category, predicted) for listings without a category and for those held out, whose
+    listing_id is divisible by `hold_out`. The model learns from all other listings, so the held-out
+    categories measure its accuracy."""
+    rows = listing_text(listings)
+    held_out = F.col("listing_id") % hold_out == 0
+    model = train_category_model(rows.where(~held_out & (F.col("label_text") != "")))
+    asked = rows.where(held_out | F.col("label_text").isNull()).withColumnRenamed("label_text", "category")
+    return predict_categories(model, asked).select("listing_id", "category", F.col("predicted_category").alias("predicted"))
 
 
 def run_product_category_classifier(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """`product_category_classifier` over the feed tables in `feed_dir`."""
-    return product_category_classifier(feeds.products(spark, feed_dir))
+    """`product_category_classifier` over the listings in `feed_dir`."""
+    return product_category_classifier(feeds.listings(spark, feed_dir))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +20,36 @@ def read_addresses_orc(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "orc", ADDRESS_RECORDS)
 
 
+def files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
+    """Paths of the CSV files under `folder`, grouped by their header line."""
+    lines = spark.read.text(folder).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    lines = lines.where(F.col("file_block_start") == 0).withColumn("line_no", F.monotonically_increasing_id())
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("paths")).orderBy("header")
+    return [row["paths"] for row in groups.collect()]
+
+
 def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV files with column names from each header and column types inferred from the values
-    (one extra pass over the files). Partition folders such as `file_id=...` become columns. With
-    no files there is nothing to infer from, and the result has no rows and no columns."""
+    """CSV files with column names from each file's own header and column types inferred from the
+    values; a column whose type differs between headers is text. Partition folders such as
+    `file_id=...` become columns. With no files there is nothing to infer from, and the result has
+    no rows and no columns."""
     try:
-        return read_table(spark, folder, "csv")
+        groups = files_by_header(spark, folder)
     except AnalysisException as err:
-        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], T.StructType([]))
-        raise
+        if err.getCondition() == "PATH_NOT_FOUND":
+            groups = []
+        else:
+            raise
+    parts = [read_table(spark, paths, "csv", options={"basePath": folder}) for paths in groups]
+    if not parts:
+        return spark.createDataFrame([], T.StructType([]))
+    types = {}
+    for part in parts:
+        for name, kind in part.dtypes:
+            types[name] = kind if types.get(name, kind) == kind else "string"
+    parts = [part.select(*[F.col(f"`{name}`").cast(types[name]).alias(name) for name in part.columns]) for part in parts]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
 def json_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,10 +63,18 @@ def json_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.where(F.col("doc").isNotNull()).select(*keep, F.posexplode(items).alias("record_no", "v"))
 
 
+def column_type(json_type: str) -> str:
+    """The SQL type for a merged JSON type such as `OBJECT<a: BIGINT, b: ARRAY<VOID>>`. Values that
+    were always null become text, objects without any key stay VARIANT."""
+    known = re.sub(r"OBJECT<>", "VARIANT", json_type)
+    known = re.sub(r"(^|: |<)VOID(?=$|,|>)", r"\1STRING", known)
+    return re.sub(r"(^|: |<)OBJECT<", r"\1STRUCT<", known)
+
+
 def read_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-file JSON documents (an object or an array of objects per file) with a schema inferred
     from every record: one column per top-level key, typed by merging the JSON types of its values
-    across all records (one aggregation), nested objects and arrays kept as VARIANT values.
+    across all records (one aggregation), nested objects and arrays as structs and arrays.
     Keys are case-sensitive in JSON; among keys equal except for case, the one carried by more
     records keeps its name and the others get a numeric suffix, so the columns stay distinct. Partition folders such as `feed=...` become columns."""
     records = json_documents(spark, folder)
@@ -61,8 +92,7 @@ def read_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
     for row in sorted(types, key=lambda r: r["key"]):
         key, t = row["key"], row["t"]
         escaped = key.replace("'", "\\'")
-        target = "variant" if t.startswith(("OBJECT", "ARRAY")) else ("string" if t == "VOID" else t.lower())
-        cols.append(F.try_variant_get(F.col("v"), f"$['{escaped}']", target).alias(names[key]))
+        cols.append(F.try_variant_get(F.col("v"), f"$['{escaped}']", column_type(t)).alias(names[key]))
     keep = [c for c in records.columns if c != "v"]
     return records.select(*keep, *cols)
 

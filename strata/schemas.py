@@ -118,11 +118,21 @@ LANDED_FILES = T.StructType(
     ]
 )
 
+PRODUCT_LISTINGS = T.StructType(
+    [
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("package_types", T.ArrayType(T.StringType())),
+        T.StructField("category", T.StringType()),
+    ]
+)
+
 FEED_TABLES = {
     "client_records": CLIENT_RECORDS,
     "address_records": ADDRESS_RECORDS,
     "product_records": PRODUCT_RECORDS,
     "landed_files": LANDED_FILES,
+    "product_listings": PRODUCT_LISTINGS,
 }
 
 # Feed name in the landing zone -> (declared record fields, key field of a record).

@@ -30,13 +30,14 @@ FORMAT_DEFAULTS = {"csv": CSV_DEFAULTS, "json": JSON_DEFAULTS, "parquet": {}, "o
 
 
 def _check_path(path) -> None:
-    if not isinstance(path, str) or not path:
+    paths = path if isinstance(path, list) else [path]
+    if not paths or not all(isinstance(p, str) and p for p in paths):
         raise ValueError("a non-empty path string is required")
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | str | None = None,
+def read_table(spark: SparkSession, path: str | list[str], fmt: str = "parquet", schema: StructType | str | None = None,
                options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read files at `path` in format `fmt` (case-insensitive name). Caller options are merged
+    """Read files at `path` (one or a list) in format `fmt` (case-insensitive name). Caller options are merged
     over the format's defaults; with no schema, CSV and JSON infer column types."""
     _check_path(path)
     if not isinstance(fmt, str) or not fmt:

@@ -60,6 +60,14 @@ def test_inferred_csv_and_json_reads(spark, odd, tmp_path):
     assert got_json.count() == expected_json
     assert "client_id" in got_json.columns and "packages" in got_json.columns
     assert got_json.where(F.col("record_no") < 0).count() == 0
+    assert dict(got_json.dtypes)["packages"].startswith("array<struct<")
+
+
+def test_inferred_csv_binds_columns_by_each_files_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("client_id,email\nc1,e1\n")
+    (tmp_path / "b.csv").write_text("email,client_id\ne2,c2\n")
+    got = scans.read_csv_inferred(spark, str(tmp_path)).select("client_id", "email").collect()
+    assert sorted(map(tuple, got)) == [("c1", "e1"), ("c2", "e2")]
 
 
 def test_catalog_table_rejects_empty_names_and_replaces_on_rerun(spark, sf0001, tmp_path):

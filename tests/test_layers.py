@@ -53,3 +53,24 @@ def test_command_line_full_refresh_and_failure(spark, sf0001, tmp_path, capsys):
     assert len(lines) == 9 and lines[0].startswith("bronze\tclients\t")
     assert main(["incremental-silver", sf0001, str(tmp_path / "inc")]) == 0
     assert main(["bronze", str(tmp_path / "no-feeds"), str(tmp_path / "lake2")]) == 1
+
+
+def test_bronze_from_json_files(spark, tmp_path):
+    import datetime as dt
+
+    from strata.plans import layers
+    from strata.schemas import LANDED_FILES
+
+    # Made-up files: an array, a broken document, JSON Lines with a blank line, and a repeated delivery.
+    bodies = [("clients", "json", '[{"client_id": "c1", "status": "active"}, {"status": "active"}]'),
+              ("clients", "json", '{"client_id": '),
+              ("clients", "csv", "client_id\nc9\n"),
+              ("addresses", "jsonl", '{"address_id": "a1", "coordinates": [1.5, null]}\n\n{"address_id": "a2", "coordinates": "1,2"}'),
+              ("products", "json", '{"id": "7", "packages": [null, {"itemNo": "x"}]}')]
+    at = dt.datetime(2026, 1, 1)
+    rows = [(i, f"f{i}", feed, fmt, at, body) for i, (feed, fmt, body) in enumerate(bodies)]
+    landed = spark.createDataFrame(rows + rows[:1], LANDED_FILES)
+    got = {tuple(r) for r in layers.bronze_from_json(landed, str(tmp_path)).collect()}
+    assert got == {("clients", 3, 1, 0), ("addresses", 2, 2, 2), ("products", 1, 0, 2)}
+    silver = {tuple(r) for r in layers.silver_layer(spark, str(tmp_path)).collect()}
+    assert silver == {("clients", 2), ("addresses", 2), ("products", 2)}

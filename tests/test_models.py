@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 from strata import feeds
-from strata.functions.text import normalize_category
 from strata.plans import models
 
 
@@ -19,26 +18,17 @@ def test_category_classifier_learns_a_real_signal(spark):
     assert accuracy > 0.95
 
 
-def test_category_classifier_not_below_majority_on_held_out(spark, sf001):
-    rows = models.product_text(feeds.products(spark, sf001)).withColumn(
-        "label_text", normalize_category(F.col("category"))
-    ).where(F.col("label_text").isNotNull() & (F.col("label_text") != ""))
-    train, test = rows.randomSplit([0.8, 0.2], seed=11)
-    model = models.train_category_model(train)
-    scored = models.predict_categories(model, test)
-    n = scored.count()
-    accuracy = scored.where(F.col("predicted_category") == F.col("label_text")).count() / n
-    majority = test.groupBy("label_text").count().agg(F.max("count")).first()[0] / test.count()
-    assert accuracy >= majority - 0.02, (accuracy, majority)
+def test_category_classifier_accuracy_on_held_out_listings(spark, sf001):
+    out = models.run_product_category_classifier(spark, sf001).where(F.col("category").isNotNull())
+    accuracy = out.agg(F.avg((F.col("predicted") == F.col("category")).cast("int"))).first()[0]
+    assert accuracy >= 0.75
 
 
-def test_classifier_labels_only_missing_categories(spark, odd):
+def test_classifier_labels_held_out_and_missing_categories(spark, odd):
+    listings = feeds.listings(spark, odd)
     out = models.run_product_category_classifier(spark, odd)
-    missing = models.product_text(feeds.products(spark, odd)).where(
-        F.col("category").isNull() | (F.trim("category") == "")
-    )
-    assert out.count() == missing.count()
-    assert out.where(F.col("predicted_category").isNull()).count() == 0
+    assert out.count() == listings.where((F.col("listing_id") % 5 == 0) | F.col("category").isNull()).count()
+    assert out.where(F.col("predicted").isNull()).count() == 0
 
 
 def test_delivery_zones_assign_nearest_centre(spark, sf0001):

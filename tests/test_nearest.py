@@ -68,3 +68,12 @@ def test_k_nearest_with_a_crowded_site(spark):
     for key, (nid, dist) in want.items():
         assert got[key][0] == nid, key
         assert math.isclose(got[key][1], dist, rel_tol=1e-9, abs_tol=1e-9), key
+
+
+def test_neighbours_across_the_180th_meridian(spark):
+    from strata.operators.neighbors import k_nearest
+
+    df = spark.createDataFrame([("a", "g", 10.0, 179.9999), ("b", "g", 10.0, -179.9999), ("c", "g", 10.0, 179.99)],
+                               "id string, g string, lat double, lon double")
+    got = {(r["id"], r["rank"]): r["neighbor_id"] for r in k_nearest(df, "g", "id", "lat", "lon", k=2).collect()}
+    assert got == {("a", 1): "b", ("a", 2): "c", ("b", 1): "a", ("b", 2): "c", ("c", 1): "a", ("c", 2): "b"}
