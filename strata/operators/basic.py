@@ -1,12 +1,8 @@
-"""General row-level operators: filters, projections, constants, struct building and explode.
-
-Each takes a DataFrame and column names and returns a DataFrame, so they compose with
-`DataFrame.transform`. All are narrow: none of them shuffles.
-"""
+"""Row-level helpers: exact filters and struct building. None of them shuffles."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,32 +14,6 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) == F.lit(value))
 
 
-def drop_null_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows with no null among `columns`. Unlike `dropna`, NaN in a float column is kept."""
-    cond = None
-    for c in columns:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df if cond is None else df.where(cond)
-
-
-def project_nested(df: DataFrame, fields: Mapping[str, str | Column]) -> DataFrame:
-    """Select and rename possibly nested fields: `{"width": "pkg.measurements.dimensions.width"}`.
-    A null parent struct gives a null field."""
-    return df.select(*[(F.col(p) if isinstance(p, str) else p).alias(n) for n, p in fields.items()])
-
-
-def add_constant(df: DataFrame, name: str, value, data_type: str | None = None) -> DataFrame:
-    """Add a literal column, optionally cast to `data_type`."""
-    v = F.lit(value)
-    return df.withColumn(name, v.cast(data_type) if data_type else v)
-
-
 def build_struct(fields: Mapping[str, str | Column]) -> Column:
     """A struct column from renamed fields; the struct itself is never null."""
     return F.struct(*[(F.col(p) if isinstance(p, str) else p).alias(n) for n, p in fields.items()])
-
-
-def explode_with_position(df: DataFrame, array_col: str, element: str, position: str, keep: Sequence[str]) -> DataFrame:
-    """One row per array element with its 0-based position; null and empty arrays give no row and a
-    null element gives a row whose element is null."""
-    return df.select(*keep, F.posexplode(array_col).alias(position, element))

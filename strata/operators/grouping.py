@@ -1,4 +1,4 @@
-"""Grouping operators with defined results: first by position, ordered collection, smallest
+"""Grouping operators with defined results: ordered collection, smallest
 surviving row, latest version per key.
 
 They use aggregate functions with a partial (map-side) phase — `min`, `max`, `min_by` on a struct —
@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_by_position(value: str | Column, position: str | Column) -> Column:
-    """The value at the lowest position of the group, null included (unlike `first`)."""
-    return F.min_by(value, position)
-
-
 def collect_in_order(value: str | Column, position: str | Column) -> Column:
     """All values of the group ordered by position, duplicates and null structs kept."""
     pairs = F.array_sort(F.collect_list(F.struct(F.col(position) if isinstance(position, str) else position,
