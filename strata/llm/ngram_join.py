@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.numbering import NUMBER, number_documents
 from strata.llm.words import LOWER, hash_spans, mix, pieces, split_words, windows
 from strata.operators.graph import connected_components
+from strata.operators.grouping import latest_per_key
 from strata.workspace import ensure_checkpoint_dir
 
 WORDS = 5
@@ -273,15 +275,27 @@ def linked_pairs(pairs: DataFrame, documents: DataFrame, sizes: DataFrame) -> Da
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id): the size of each document's set, and the smallest doc_id
-    that links lead to, its own included.
+    """(doc_id, n_shingles, component_id) of every row: the size of its document's set, and the
+    smallest doc_id that links lead to, its own included.
 
     Two documents link when their sets' Jaccard similarity is at least `PERCENT` percent. Null texts
-    and texts without words have no shingles and no links. Rows that share a doc_id and a text count
-    as one document each but get the same component.
+    and texts without words have no shingles and no links. Rows that share a doc_id and a text are one
+    document. A document without doc_id comes after all others, so component_id is null only where no
+    document of the group has one.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    numbered = number_documents(documents.select("doc_id", "text"))
+    found = link_documents(numbered.texts)
+    if numbered.unique:
+        return found
+    ids = numbered.rows.select(NUMBER, F.col("doc_id").cast("long"))
+    first = ids.distinct().select(F.col(NUMBER).alias("component_id"), F.col("doc_id").alias("first_id"))
+    groups = found.join(first, "component_id").select(F.col("doc_id").alias(NUMBER), "n_shingles", F.col("first_id").alias("component_id"))
+    return ids.join(groups, NUMBER).select("doc_id", "n_shingles", "component_id")
+
+
+def link_documents(documents: DataFrame) -> DataFrame:
+    """`near_duplicates` of (doc_id, text) with unique ids."""
     described = describe_sets(documents).checkpoint()
     sets = described.where("doc_id is not null").select("doc_id", "n_shingles", "signature", "bitmap")
     # At most one row per bucket, 2 ** BUCKET_BITS in all.
@@ -316,9 +330,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The row of each group of near duplicates whose doc_id is the smallest, columns unchanged."""
-    kept = near_duplicates(documents).where("component_id = doc_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """One row of each group of near duplicates, columns unchanged: that of the smallest doc_id, null
+    last. Of rows that repeat its doc_id and text, the one with the greatest other columns stays."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    numbered = number_documents(documents)
+    kept = link_documents(numbered.texts).where("component_id = doc_id").select(F.col("doc_id").alias(NUMBER))
+    rows = numbered.rows.join(kept, NUMBER, "left_semi")
+    return (rows if numbered.unique else latest_per_key(rows, [NUMBER], [])).select(*documents.columns)
 
 
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

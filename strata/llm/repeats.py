@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.numbering import NUMBER, number_documents
 from strata.llm.words import hash_spans, pieces
 from strata.workspace import ensure_checkpoint_dir
 
@@ -217,17 +218,19 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     A byte goes if any window over it starts earlier too: in a document with a smaller doc_id, or
     further ahead in its own. Windows are judged on the input and never cross documents. Null texts
-    count as empty; texts shorter than a window stay whole. doc_id must be unique: of rows that share
-    one, each is treated as if it held the repeats of all. Other columns stay as they are, but own
-    columns with the four names are replaced.
+    count as empty; texts shorter than a window stay whole. Rows that share a doc_id and a text are one
+    document and are cut alike; documents without doc_id come last, and those that share one, or have
+    none, follow each other by their texts' digests. Other columns stay as they are, but own columns
+    with the four names are replaced.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    numbered = number_documents(documents.drop(*NEW))
+    texts = numbered.texts.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     fragments = anchored_fragments(texts, buckets).checkpoint()
     merged = repeated_windows(texts, fragments.where("known = 0"), buckets)
-    runs = fragments.where("known = 1").select("doc_id", "starts", "windows").unionByName(merged).groupBy("doc_id").agg(
+    runs = fragments.where("known = 1").select("doc_id", "starts", "windows").unionByName(merged).groupBy(F.col("doc_id").alias(NUMBER)).agg(
         F.flatten(F.collect_list("starts")).alias("_starts"), F.flatten(F.collect_list("windows")).alias("_windows")
     )
 
@@ -244,13 +247,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 gone = np.cumsum(change)[: len(raw)] > 0
                 spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                 found.append((raw[~gone].tobytes(), len(raw), int(gone.sum()), spans))
-            rest = batch.drop_columns(["_starts", "_windows"])
+            rest = batch.drop_columns([NUMBER, "_starts", "_windows"])
             new = [pa.array(x, t) for x, t in zip(zip(*found), (pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([*rest.columns, *new], [*rest.schema.names, *NEW]) if found else rest
 
-    kept = documents.drop(*NEW)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.select("doc_id", *[c for c in kept.columns if c != "doc_id"]).schema)
-    return kept.join(runs, "doc_id", "left").mapInArrow(strip, f"{schema}, kept binary, n_bytes long, n_removed long, n_spans long")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.drop(*NEW).schema)
+    return numbered.rows.join(runs, NUMBER, "left").mapInArrow(strip, f"{schema}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 NEW = ["kept", "n_bytes", "n_removed", "n_spans"]
