@@ -95,8 +95,8 @@ def _buckets(shingles: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, signature, bitmap. Rows without doc_id name hash buckets whose
-    shingles are common in one task: bucket and count."""
+    """Per document: doc_id, n_shingles, signature, bitmap. Rows with a bucket name instead a hash bucket
+    whose shingles are common in one task, and their count."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = np.zeros(1 << BUCKET_BITS, dtype=np.int32), 0
@@ -297,9 +297,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def link_documents(documents: DataFrame) -> DataFrame:
     """`near_duplicates` of (doc_id, text) with unique ids."""
     described = describe_sets(documents).checkpoint()
-    sets = described.where("doc_id is not null").select("doc_id", "n_shingles", "signature", "bitmap")
+    sets = described.where("bucket is null").select("doc_id", "n_shingles", "signature", "bitmap")
     # At most one row per bucket, 2 ** BUCKET_BITS in all.
-    common = described.where("doc_id is null").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
+    common = described.where("bucket is not null").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     common = np.stack([common.column(c).to_numpy() for c in ("bucket", "count")], 1)
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     fragments = 1 + total * (100 - PERCENT) // 100 // FRAGMENT_SHINGLES

@@ -58,18 +58,21 @@ CELLS = [(i, j) for i in range(P) for j in range(i, P)]
 
 def text_statistics(documents: DataFrame) -> DataFrame:
     """doc_id, lang, source and the `COUNTS` of each row's whole text; null text counts as empty."""
+    columns = [F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string"), "text"]
+    return _measured(documents.select(*columns), ["doc_id", "lang", "source"]).select("doc_id", "lang", "source", "_counts.*")
+
+
+def _measured(documents: DataFrame, columns: list[str]) -> DataFrame:
+    """The `columns` of every row, and `_counts` with the `COUNTS` of its text."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in pieces(batch, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(c) for c in ("doc_id", "lang", "source")] + [pa.array(x, pa.int64()) for x in _counts(data, offsets)],
-                    ["doc_id", "lang", "source", *COUNTS],
-                )
+                counts = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in _counts(data, offsets)], COUNTS)
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in columns), counts], [*columns, "_counts"])
 
-    schema = "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS)
-    columns = [F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string"), "text"]
-    return documents.select(*columns).mapInArrow(measure, schema)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*columns).schema)
+    return documents.mapInArrow(measure, f"{schema}, _counts struct<{', '.join(f'{c}: bigint' for c in COUNTS)}>")
 
 
 def _counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -174,24 +177,43 @@ def judge_quality(documents: DataFrame, max_distance: float = MAX_DISTANCE) -> D
     for those at a squared distance above `max_distance`. A null language or source is a group of
     its own. Repeated rows are judged alike; an empty table gives an empty result.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    stats = text_statistics(documents).withColumn(
-        "base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    ).checkpoint()
-    features = stats.select(
-        "*", F.to_json(F.struct("lang")).alias("family"), F.to_json(F.struct("lang", "source")).alias("grp"),
+    features, estimates = _fit(documents)
+    return _judged(features, estimates, max_distance).select("doc_id", *COUNTS, "base_failed", "distance", "kept")
+
+
+def _features(stats: DataFrame) -> DataFrame:
+    """`stats` (lang, source, `COUNTS`) with base_failed, the row's groups and its `FEATURES`."""
+    return stats.select(
+        "*", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words").alias("base_failed"),
+        F.to_json(F.struct("lang")).alias("family"), F.to_json(F.struct("lang", "source")).alias("grp"),
         *[F.expr(e).alias(f) for f, (e, _) in FEATURES.items()],
     )
-    estimates = robust_estimates(features.where(~F.col("base_failed")))
-    return features.join(estimates, ["family", "grp"], "left").select(
-        "doc_id", *COUNTS, "base_failed", (_distance() / F.col("scale")).alias("distance")
-    ).withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True)))
+
+
+def _fit(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The features of every document and the estimates of their groups."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    features = _features(text_statistics(documents).checkpoint())
+    return features, robust_estimates(features.where(~F.col("base_failed")))
+
+
+def _judged(features: DataFrame, estimates: DataFrame, max_distance: float) -> DataFrame:
+    """`features` with distance and kept."""
+    return features.join(estimates, ["family", "grp"], "left").withColumn("distance", _distance() / F.col("scale")).withColumn(
+        "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True))
+    )
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
-    """The rows of `documents` that `judge_quality` keeps, columns unchanged."""
-    good = judge_quality(documents).where("kept").select("doc_id").distinct()
-    return documents.join(good, "doc_id", "left_semi").select(*documents.columns)
+    """The rows of `documents` that `judge_quality` keeps, columns unchanged. Every row is judged by its
+    own text, whatever its doc_id; that measures the texts again, but shuffles none."""
+    _, estimates = _fit(documents)
+    rows = _measured(documents, documents.columns)
+    stats = rows.select(
+        F.struct(*documents.columns).alias("row"), F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"), "_counts.*"
+    )
+    # One estimate per language and source, so they are sent to the rows.
+    return _judged(_features(stats), F.broadcast(estimates), MAX_DISTANCE).where("kept").select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,12 +38,14 @@ RUN_RECORDS = 500
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
-def record_of(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One uncompressed WARC record. A revisit keeps the HTTP header but not the payload."""
+def record_of(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+    """One uncompressed WARC record. A revisit keeps the HTTP header but not the payload. A page without
+    id gets a random record id, since every record needs one."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {WARC_DATE}"]
+    record_id = f"urn:page:{page_id}" if page_id is not None else uuid.uuid4().urn
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{record_id}>", f"WARC-Date: {WARC_DATE}"]
     if url:
         head.append("WARC-Target-URI: " + "".join(url.split()))
     if refers_to is not None:
@@ -62,7 +64,7 @@ def parse_record(record: bytes) -> dict:
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
     if not revisit and hashlib.sha1(payload).hexdigest() != digest:
         raise ValueError(f"{fields['WARC-Record-ID']}: the payload does not match its digest")
-    number = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
+    number = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if fields.get(name, "").startswith("<urn:page:") else None
     return {
         "page_id": number("WARC-Record-ID"), "payload_bytes": int(http_fields["Content-Length"]), "payload_digest": digest,
         "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"), "payload": None if revisit else payload,
@@ -71,13 +73,13 @@ def parse_record(record: bytes) -> dict:
 
 def with_revisits(pages: DataFrame) -> DataFrame:
     """`pages` with refers_to: of equal payloads of `LEAST_REVISIT_BYTES` or more, the largest
-    page_id is stored and the others refer to it."""
+    page_id is stored and the others refer to it. Where no copy has a page_id, all are stored."""
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     large = pages.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES)
     stored = large.groupBy(F.sha1("payload").alias("digest")).agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("copies"))
     copies = F.when(F.octet_length("payload") >= LEAST_REVISIT_BYTES, F.sha1("payload"))
     found = pages.withColumn("digest", copies).join(stored.where("copies > 1").drop("copies"), "digest", "left")
-    return found.select("page_id", "url", "payload", F.when(F.col("stored") != F.col("page_id"), F.col("stored")).alias("refers_to"))
+    return found.select("page_id", "url", "payload", F.when(~F.col("stored").eqNullSafe(F.col("page_id")), F.col("stored")).alias("refers_to"))
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:

@@ -38,6 +38,14 @@ def test_archives_round_trip(spark):
         assert page_id == 1 or (bytes(found[page_id].payload) == payload and found[page_id].refers_to is None)
 
 
+def test_archives_keep_pages_without_id(spark):
+    large = "<p>" + "long page " * 200
+    pages = spark.createDataFrame([(None, "u", "small"), (None, "u", large), (3, "u", large)], "page_id long, url string, html string")
+    packages = web_archives.write_archives(pages, fresh_folder(spark, "archives")).checkpoint()
+    found = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in web_archives.read_archives(packages).collect()}
+    assert found == {(None, 5, "response", None), (None, len(large), "revisit", 3), (3, len(large), "response", None)}
+
+
 class Bytes:
     def __init__(self, data: bytes):
         self.data = data
