@@ -213,14 +213,15 @@ def repeated_windows(documents: DataFrame, fragments: DataFrame, buckets: int) -
     return blobs.groupBy("bucket").applyInArrow(compare, "doc_id long, starts array<int>, windows array<int>")
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
     """`documents` with `kept` (the bytes that stay, in order), `n_bytes`, `n_removed` and `n_spans`.
 
     A byte goes if any window over it starts earlier too: in a document with a smaller doc_id, or
     further ahead in its own. Windows are judged on the input and never cross documents. Null texts
     count as empty; texts shorter than a window stay whole. Rows that share a doc_id and a text are one
     document and are cut alike; documents without doc_id come last, and those that share one, or have
-    none, follow each other by their texts' digests. Other columns stay as they are, but own columns
+    none, follow each other by their texts' digests. With `whole_characters`, a character that loses
+    some of its bytes goes whole, so that `kept` is valid UTF-8. Other columns stay as they are, but own columns
     with the four names are replaced.
     """
     spark = documents.sparkSession
@@ -245,6 +246,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 a, n = starts.values.to_numpy(), windows.values.to_numpy()
                 change = np.bincount(a, minlength=len(raw) + 1) - np.bincount(a + n + WINDOW - 1, minlength=len(raw) + 1)
                 gone = np.cumsum(change)[: len(raw)] > 0
+                if whole_characters:
+                    character = np.cumsum((raw & 0xC0) != 0x80) - 1
+                    gone = (np.bincount(character[gone], minlength=character[-1] + 1) > 0)[character]
                 spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                 found.append((raw[~gone].tobytes(), len(raw), int(gone.sum()), spans))
             rest = batch.drop_columns([NUMBER, "_starts", "_windows"])
@@ -261,9 +265,7 @@ NEW = ["kept", "n_bytes", "n_removed", "n_spans"]
 def without_repeats(documents: DataFrame) -> DataFrame:
     """`documents` with their repeated passages cut from `text` and `n_chars` brought up to date. A
     character that loses some of its bytes goes whole; documents of which nothing is left go too."""
-    cut = remove_repeats(documents)
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    cut = cut.withColumn("text", text).where("text != ''")
+    cut = remove_repeats(documents, whole_characters=True).withColumn("text", F.col("kept").cast("string")).where("text != ''")
     if "n_chars" in documents.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return cut.select(*documents.columns)
