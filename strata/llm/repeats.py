@@ -3,11 +3,10 @@
 A window is a run of `WINDOW` bytes. Its anchor is the smallest hash of its `ANCHOR`-byte strings, so
 equal windows have equal anchors, and a fragment is a run of neighbouring windows with one anchor.
 Fragments are dealt out by anchor: all copies of a window meet in one bucket, whatever their
-documents. Equal fragments are represented by the earliest. Where different fragments share an
-anchor, their texts form shards; each shard's Burrows-Wheeler order is built, and the orders are
-merged by refining their interleaving from the windows' ends to their beginnings. The refinement also
-shows where neighbours stop sharing a whole window, which gives the repeated intervals; all windows
-of an interval but the earliest are repeats.
+documents. Equal fragments, by a 64-bit hash of their text, are represented by the earliest. Where
+different fragments share an anchor, their windows are radix-sorted from the ends to the beginnings.
+The sort also shows where neighbours stop sharing a whole window, which gives the repeated intervals;
+all windows of an interval but the earliest are repeats.
 """
 
 from __future__ import annotations
@@ -137,9 +136,8 @@ def refine(places: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """`places` (starts of windows in `text`) in suffix order up to a window's length, and whether
     each shares its whole window with the one before.
 
-    Works from the windows' ends: in each round the order by what follows is split by the two bytes
-    before it, which is a step of the Burrows-Wheeler transform's last-to-first mapping. Places that
-    were apart, or are split now, no longer share a prefix.
+    A radix sort from the windows' ends: each round splits the order by what follows by the two bytes
+    before it. Places that were apart, or are split now, no longer share a prefix.
     """
     shares = np.ones(len(places), dtype=bool)
     shares[:1] = False
@@ -154,8 +152,8 @@ def refine(places: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def merge_shards(shards: list[np.ndarray], text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As `refine`, for shards that are each in suffix order. They start out one after another, and
-    the refinement interleaves them; places of equal windows keep the order of their shards."""
+    """As `refine`, for the windows of all shards together, which are sorted anew; places of equal
+    windows keep the order of their shards."""
     return refine(np.concatenate(shards), text)
 
 
