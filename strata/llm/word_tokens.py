@@ -2,7 +2,8 @@
 
 The tokenizers this serves lower-case the text, drop white space and never join characters across
 it. Each distinct word part of a piece of text is encoded once: parts of ASCII and precomposed Latin
-letters by merging pairs for all parts together, the rest by the tokenizer itself.
+letters by merging pairs for all parts together, the rest by the tokenizer itself, words that hold one
+of its added tokens included.
 """
 
 from __future__ import annotations
@@ -41,9 +42,9 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            parsed = json.load(file)
+        model, self.added = parsed["model"], [t["content"].encode() for t in parsed["added_tokens"]]
         vocabulary, end = model["vocab"], model["end_of_word_suffix"]
         self.inner = np.array([vocabulary[c] for c in _byte_alphabet()], dtype=np.int64)
         self.last = np.array([vocabulary[c + end] for c in _byte_alphabet()], dtype=np.int64)
@@ -101,6 +102,12 @@ class WordTokenizer:
         kind[latin] = kind[latin + 1] = LETTER
         upper = latin[data[latin + 1] < 0x9F] + 1
         low[upper] += 0x20
+        raw = data.tobytes()
+        for token in self.added:
+            at = -1
+            while (at := raw.find(token, at + 1)) >= 0:
+                kind[at] = ODD
+                low[at] = 0xFF  # no text has this byte, so the word is told apart from one in other case
         words = split_words(data, offsets)
         odd_word = np.zeros(len(words.start), dtype=bool)
         odd_word[np.searchsorted(words.start, np.flatnonzero(kind == ODD), side="right") - 1] = True
