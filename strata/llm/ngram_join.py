@@ -31,7 +31,7 @@ from strata.workspace import ensure_checkpoint_dir
 WORDS = 5
 PERCENT = 75
 #: Prefix shingles that one fragment gathers.
-FRAGMENT_SHINGLES = 3_000_000
+FRAGMENT_SHINGLES = 500_000
 #: Parts that a set is cut into to count overlaps.
 OVERLAP_PARTS = 8
 FIRST_PARTS = 2
@@ -39,7 +39,9 @@ FIRST_PARTS = 2
 STAR_ROUNDS = 1
 BUCKET_BITS = 22
 BITMAP_BITS = 1024
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 500_000
+#: Bytes of text whose sets are made at a time.
+PIECE_BYTES = 1 << 20
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -101,7 +103,7 @@ def describe_sets(documents: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = np.zeros(1 << BUCKET_BITS, dtype=np.int32), 0
         for batch in batches:
-            for rows, data, offsets in pieces(batch, "text"):
+            for rows, data, offsets in pieces(batch, "text", PIECE_BYTES):
                 sets = shingle_sets(data, offsets)
                 every = _buckets(np.concatenate(sets))
                 np.add.at(counts, every, 1)
@@ -128,7 +130,7 @@ def shared_prefixes(documents: DataFrame, common: np.ndarray, fragments: int) ->
         weight[common[:, 0]] = common[:, 1]
         seen = set()
         for batch in batches:
-            for rows, data, offsets in pieces(batch, "text"):
+            for rows, data, offsets in pieces(batch, "text", PIECE_BYTES):
                 prefixes, ids, sizes = [], [], []
                 for doc_id, own in zip(rows.column("doc_id").to_pylist(), shingle_sets(data, offsets)):
                     if not len(own) or (signature := _signature(own)) in seen:
@@ -241,21 +243,20 @@ def _distinct(pairs: np.ndarray) -> np.ndarray:
 
 
 def set_segments(documents: DataFrame) -> DataFrame:
-    """(doc_id, part, shingles): every document's set, cut into `OVERLAP_PARTS` parts of the order.
-    Within a part, 32 of a shingle's other bits tell it apart."""
+    """(doc_id, part, shingles): every document's set, cut into `OVERLAP_PARTS` parts of the order."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array([(k << 64) // OVERLAP_PARTS for k in range(1, OVERLAP_PARTS)], dtype=np.uint64)
         for batch in batches:
-            for rows, data, offsets in pieces(batch, "text"):
+            for rows, data, offsets in pieces(batch, "text", PIECE_BYTES):
                 sets = shingle_sets(data, offsets)
-                parts = [p.astype(np.uint32).view(np.int32) for own in sets for p in np.split(own, np.searchsorted(own, edges))]
+                parts = [p.view(np.int64) for own in sets for p in np.split(own, np.searchsorted(own, edges))]
                 ids = np.repeat(rows.column("doc_id").to_numpy(), OVERLAP_PARTS)
                 part = np.tile(np.arange(OVERLAP_PARTS, dtype=np.int32), len(sets))
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(p) for p in parts]), pa.int32()), pa.array(np.concatenate(parts)))
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(part), lists], ["doc_id", "part", "shingles"])
 
-    return documents.mapInArrow(cut, "doc_id long, part int, shingles array<int>")
+    return documents.mapInArrow(cut, "doc_id long, part int, shingles array<long>")
 
 
 def linked_pairs(pairs: DataFrame, documents: DataFrame, sizes: DataFrame) -> DataFrame:
