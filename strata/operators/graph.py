@@ -36,12 +36,10 @@ def connected_components(edges: DataFrame, node: str = "node", link: str = "link
         )
         step = labels.join(pulled, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label")
-        )
+        ).checkpoint(eager=True)
         targets = step.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        # Popular labels are read from the previous round's stored labels, not from `step`, so the
-        # round is not evaluated again just to find them.
-        popular = hot_keys(labels, "label")
-        jumped = salted_join(step, targets, "label", "left", hot=popular).select(
+        # The step is stored, so finding the labels that it made popular does not evaluate it again.
+        jumped = salted_join(step, targets, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label")
         ).checkpoint(eager=True)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
