@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.numbering import NUMBER, number_documents
+from strata.llm.own_columns import give_back, set_aside
 from strata.llm.words import LOWER, hash_spans, mix, pieces, split_words, windows
 from strata.operators.graph import connected_components
 from strata.operators.grouping import latest_per_key
@@ -334,10 +335,10 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One row of each group of near duplicates, columns unchanged: that of the smallest doc_id, null
     last. Of rows that repeat its doc_id and text, the one with the greatest other columns stays."""
     ensure_checkpoint_dir(documents.sparkSession)
-    numbered = number_documents(documents)
+    numbered = number_documents(set_aside(documents, "doc_id", "text"))
     kept = link_documents(numbered.texts).where("component_id = doc_id").select(F.col("doc_id").alias(NUMBER))
     rows = numbered.rows.join(kept, NUMBER, "left_semi")
-    return (rows if numbered.unique else latest_per_key(rows, [NUMBER], [])).select(*documents.columns)
+    return give_back(rows if numbered.unique else latest_per_key(rows, [NUMBER], []), documents)
 
 
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

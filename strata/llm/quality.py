@@ -3,10 +3,11 @@
 Every text is reduced to a few statistics. For each (language, source) a minimum-covariance-
 determinant estimate describes the ordinary documents: starting from medians and quartiles,
 repeated steps keep the `SHARE` of documents with the smallest Mahalanobis distance and take their
-mean and covariance. Documents far outside that estimate are rejected.
+mean and covariance, until the determinant stops falling. Documents far outside the estimate with the
+smallest determinant are rejected.
 
-All steps are aggregations that combine on the map side, so a source holding a third of the rows
-costs no task its whole group. Small groups lean on their language's pooled estimate.
+All steps are aggregations that combine on the map side, and estimates are sent to the documents, so a
+source holding a third of the rows costs no task its whole group. Small groups lean on their language's pooled estimate.
 """
 
 from __future__ import annotations
@@ -19,20 +20,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.own_columns import OWN, give_back, set_aside
 from strata.llm.words import SPACE, hash_spans, documents_of, mix, pieces, split_words, windows
+from strata.operators.skew import hot_keys, salted_join
 from strata.workspace import ensure_checkpoint_dir
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
-#: Share of each group's documents that the robust estimate is taken from, and the steps taken.
+#: Share of each group's documents that the robust estimate is taken from.
 SHARE = 0.75
-STEPS = 4
+#: The steps end once no group's determinant falls by this share.
+LEAST_FALL = 0.001
 #: Documents of the language's pooled estimate that count with each group's own.
 PRIOR_DOCUMENTS = 30
 #: Squared distances above this are outliers.
 MAX_DISTANCE = 200.0
+#: Up to this many groups, their estimates (about 300 bytes each) are sent to all tasks.
+SENT_GROUPS = 50_000
 
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -136,37 +142,51 @@ def _estimate(sums: pd.DataFrame) -> pd.DataFrame:
     centre = own * mean + (1 - own) * family_mean
     spread = own[:, :, None] * cov + (1 - own[:, :, None]) * family_cov + floor
     inverse = np.linalg.inv(spread).reshape(len(sums), P * P)
-    return pd.DataFrame({"family": sums["family"], "grp": sums["grp"], "centre": list(centre), "inverse": list(inverse)})
+    return pd.DataFrame({"grp": sums["grp"], "volume": np.linalg.slogdet(spread)[1], "centre": list(centre), "inverse": list(inverse)})
 
 
-def robust_estimates(features: DataFrame, steps: int = STEPS, share: float = SHARE) -> DataFrame:
-    """(family, grp, centre, inverse, scale): the minimum-covariance-determinant estimate of each
-    group of `features`; `scale` brings the median squared distance to that of a normal sample."""
-    groups = ["family", "grp"]
-    quartiles = features.groupBy(*groups).agg(*[F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f) for f in FEATURES])
+def _with_group(rows: DataFrame, groups: DataFrame, hot: dict | None) -> DataFrame:
+    """`rows` with the columns that `groups` has for their `grp`. `hot` has the rows of the largest groups,
+    which are then spread over several tasks; it is None if there are few enough groups to send them all."""
+    return rows.join(F.broadcast(groups), "grp", "left") if hot is None else salted_join(rows, groups, "grp", hot=hot, rows_per_bucket=100_000)
+
+
+def robust_estimates(features: DataFrame, share: float = SHARE) -> tuple[DataFrame, dict | None]:
+    """(grp, centre, inverse, scale): the minimum-covariance-determinant estimate of each group of
+    `features`; `scale` brings the median squared distance to that of a normal sample. Also returns the
+    `hot` groups as `_with_group` takes them."""
+    quartiles = features.groupBy("grp").agg(*[F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f) for f in FEATURES])
     widths = [f"pow(({f}[2] - {f}[0]) / 1.349D, 2) + {least**2}D" for f, (_, least) in FEATURES.items()]
     estimates = quartiles.select(
-        *groups, F.array(*[F.col(f)[1] for f in FEATURES]).alias("centre"),
+        "grp", F.lit(float("inf")).alias("volume"), F.array(*[F.col(f)[1] for f in FEATURES]).alias("centre"),
         F.array(*[F.expr(f"1 / ({widths[i]})") if i == j else F.lit(0.0) for i in range(P) for j in range(P)]).alias("inverse"),
     ).checkpoint()
+    hot = None if estimates.count() <= SENT_GROUPS else hot_keys(features, "grp")
     products = [F.sum(F.col(f)).alias(f"s{i}") for i, f in enumerate(FEATURES)]
     names = list(FEATURES)
     products += [F.sum(F.col(names[i]) * F.col(names[j])).alias(f"s{i}_{j}") for i, j in CELLS]
     cells = [str(i) for i in range(P)] + [f"{i}_{j}" for i, j in CELLS]
-    for _ in range(steps):
-        placed = features.join(estimates, groups).withColumn("distance", _distance())
-        limits = placed.groupBy(*groups).agg(F.percentile_approx("distance", share, 1000).alias("most"))
-        sums = placed.join(limits, groups).where("distance <= most").groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), *products)
+    best, falling = estimates, True
+    while falling:
+        placed = _with_group(features, estimates, hot).withColumn("distance", _distance())
+        limits = placed.groupBy("grp").agg(F.percentile_approx("distance", share, 1000).alias("most"))
+        sums = _with_group(placed, limits, hot).where("distance <= most").groupBy("family", "grp").agg(F.count(F.lit(1)).alias("n"), *products)
         sums = sums.checkpoint()
         family = sums.groupBy("family").agg(F.sum("n").alias("family_n"), *[F.sum(f"s{c}").alias(f"f{c}") for c in cells])
         estimates = sums.join(family, "family").mapInPandas(
-            lambda frames: map(_estimate, frames), "family string, grp string, centre array<double>, inverse array<double>"
+            lambda frames: map(_estimate, frames), "grp string, volume double, centre array<double>, inverse array<double>"
         ).checkpoint()
+        # Each group keeps its smallest determinant, which has a least value, so the steps come to an end.
+        fall = F.max(F.when(F.col("step") == 0, F.col("volume"))) - F.min("volume") > LEAST_FALL
+        both = best.withColumn("step", F.lit(0)).unionByName(estimates.withColumn("step", F.lit(1)))
+        best = both.groupBy("grp").agg(F.min(F.struct("volume", "centre", "inverse")).alias("best"), fall.alias("fell")).select("grp", "best.*", "fell").checkpoint()
+        falling = not best.where("fell").isEmpty()
+        best = best.drop("fell")
     normal_median = P * (1 - 2 / (9 * P)) ** 3
-    scale = features.join(estimates, groups).groupBy(*groups).agg(
+    scale = _with_group(features, best, hot).groupBy("grp").agg(
         (F.greatest(F.percentile_approx(_distance(), 0.5, 1000), F.lit(normal_median / 4)) / normal_median).alias("scale")
     )
-    return estimates.join(scale, groups).checkpoint()
+    return best.drop("volume").join(scale, "grp").checkpoint(), hot
 
 
 def judge_quality(documents: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -177,8 +197,7 @@ def judge_quality(documents: DataFrame, max_distance: float = MAX_DISTANCE) -> D
     for those at a squared distance above `max_distance`. A null language or source is a group of
     its own. Repeated rows are judged alike; an empty table gives an empty result.
     """
-    features, estimates = _fit(documents)
-    return _judged(features, estimates, max_distance).select("doc_id", *COUNTS, "base_failed", "distance", "kept")
+    return _judged(*_fit(documents), max_distance).select("doc_id", *COUNTS, "base_failed", "distance", "kept")
 
 
 def _features(stats: DataFrame) -> DataFrame:
@@ -190,30 +209,27 @@ def _features(stats: DataFrame) -> DataFrame:
     )
 
 
-def _fit(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The features of every document and the estimates of their groups."""
+def _fit(documents: DataFrame) -> tuple[DataFrame, DataFrame, dict | None]:
+    """The features of every document, and the estimates of their groups with the hot ones."""
     ensure_checkpoint_dir(documents.sparkSession)
     features = _features(text_statistics(documents).checkpoint())
-    return features, robust_estimates(features.where(~F.col("base_failed")))
+    return features, *robust_estimates(features.where(~F.col("base_failed")))
 
 
-def _judged(features: DataFrame, estimates: DataFrame, max_distance: float) -> DataFrame:
+def _judged(features: DataFrame, estimates: DataFrame, hot: dict | None, max_distance: float) -> DataFrame:
     """`features` with distance and kept."""
-    return features.join(estimates, ["family", "grp"], "left").withColumn("distance", _distance() / F.col("scale")).withColumn(
+    return _with_group(features, estimates, hot).withColumn("distance", _distance() / F.col("scale")).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True))
     )
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The rows of `documents` that `judge_quality` keeps, columns unchanged. Every row is judged by its
-    own text, whatever its doc_id; that measures the texts again, but shuffles none."""
-    _, estimates = _fit(documents)
-    rows = _measured(documents, documents.columns)
-    stats = rows.select(
-        F.struct(*documents.columns).alias("row"), F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"), "_counts.*"
-    )
-    # One estimate per language and source, so they are sent to the rows.
-    return _judged(_features(stats), F.broadcast(estimates), MAX_DISTANCE).where("kept").select("row.*")
+    own text, whatever its doc_id; that measures the texts again, but shuffles none that has no need to."""
+    _, estimates, hot = _fit(documents)
+    rows = _measured(set_aside(documents, "text", "lang", "source"), ["text", "lang", "source", OWN])
+    stats = rows.select("text", OWN, F.col("lang").cast("string"), F.col("source").cast("string"), "_counts.*")
+    return give_back(_judged(_features(stats), estimates, hot, MAX_DISTANCE).where("kept"), documents)
 
 
 def run_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

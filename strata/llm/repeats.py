@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.numbering import NUMBER, number_documents
+from strata.llm.own_columns import give_back, set_aside
 from strata.llm.words import hash_spans, pieces
 from strata.workspace import ensure_checkpoint_dir
 
@@ -262,11 +263,10 @@ NEW = ["kept", "n_bytes", "n_removed", "n_spans"]
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """`documents` with their repeated passages cut from `text` and `n_chars` brought up to date. A
-    character that loses some of its bytes goes whole; documents of which nothing is left go too."""
-    cut = remove_repeats(documents, whole_characters=True).withColumn("text", F.col("kept").cast("string")).where("text != ''")
-    if "n_chars" in documents.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return cut.select(*documents.columns)
+    character that loses some of its bytes goes whole; documents of which nothing is left go too. Other
+    columns stay, whatever their names."""
+    cut = remove_repeats(set_aside(documents, "doc_id", "text"), whole_characters=True)
+    return give_back(cut.withColumn("text", F.col("kept").cast("string")).where("text != ''"), documents, new_text=True)
 
 
 def run_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

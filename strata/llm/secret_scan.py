@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.own_columns import OWN, give_back, set_aside
 from strata.llm.trigrams import Query, trigram_query, trigrams_of
 from strata.llm.words import LOWER, pieces
 
@@ -30,7 +31,7 @@ class Rule(NamedTuple):
     holds: Callable[[re.Match], bool] = lambda match: True
 
 
-ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 #: The kinds whose counts and digest are reported.
 BASE_RULES = [
@@ -114,11 +115,11 @@ SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("
 
 def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """`documents` with every secret in `text` replaced by `mark` and `n_chars` brought up to date;
-    overlapping secrets are replaced as one."""
+    overlapping secrets are replaced as one. Other columns stay, whatever their names."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, at = batch.column("text").to_pylist(), batch.schema.get_field_index("text")
+            texts = batch.column("text").to_pylist()
             for row, spans in enumerate(batch.column("secrets").to_pylist()):
                 kept, last = [], 0
                 for span in spans:
@@ -127,12 +128,10 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
                     last = max(last, span["end"])
                 if spans:
                     texts[row] = "".join(kept) + texts[row][last:]
-            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["secrets"])
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column(OWN)], ["text", OWN])
 
-    cleaned = find_secrets(documents).mapInArrow(cut, documents.schema)
-    if "n_chars" in documents.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return cleaned.select(*documents.columns)
+    aside = set_aside(documents, "text")
+    return give_back(find_secrets(aside).mapInArrow(cut, aside.schema), documents, new_text=True)
 
 
 def span_text(spans: F.Column) -> F.Column:
