@@ -33,6 +33,8 @@ WORDS = 5
 PERCENT = 75
 #: Prefix shingles that one fragment gathers.
 FRAGMENT_SHINGLES = 500_000
+#: Fragments that smaller inputs have too, so that their work is shared out as well.
+LEAST_FRAGMENTS = 48
 #: Parts that a set is cut into to count overlaps.
 OVERLAP_PARTS = 8
 FIRST_PARTS = 2
@@ -304,7 +306,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     common = described.where("bucket is not null").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     common = np.stack([common.column(c).to_numpy() for c in ("bucket", "count")], 1)
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    fragments = 1 + total * (100 - PERCENT) // 100 // FRAGMENT_SHINGLES
+    fragments = max(LEAST_FRAGMENTS, total * (100 - PERCENT) // 100 // FRAGMENT_SHINGLES)
 
     heads = sets.where("signature is not null").groupBy("signature").agg(
         F.min("doc_id").alias("head"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")
