@@ -194,15 +194,14 @@ def _pack(fragment: int, shingles: np.ndarray, ids: np.ndarray, sizes: np.ndarra
 def propose_pairs(shared: DataFrame, every: bool) -> DataFrame:
     """Distinct (a, b), a < b, of documents in different components that share a prefix shingle and
     whose sizes and bitmaps allow the threshold: the first document of each shingle with all others, or `every`
-    pair. `shared` also has the document's component and bitmap."""
+    pair. `shared` also has the document's component, bitmap and richness, by which the first is chosen."""
 
     def propose(group: pa.Table) -> pa.Table:
         column = lambda c: group.column(c).to_numpy()
         lists = group.column("shingles").combine_chunks()
         row = np.repeat(np.arange(len(group)), lists.value_lengths().to_numpy())
         shingles, ids, sizes, parts = lists.flatten().to_numpy(), column("doc_id")[row], column("size")[row], column("component")[row]
-        # A document with more shared shingles has fewer of its own, so it stands nearer to its family.
-        richness = -lists.value_lengths().to_numpy()[row]
+        richness = -column("richness")[row]
         bitmaps = group.column("bitmap").to_pylist()
         widths, sizes_of = np.array([8 * len(b) for b in bitmaps]), column("size")
         order = np.lexsort((ids, parts, shingles) if every else (ids, richness, shingles))
@@ -318,6 +317,9 @@ def link_documents(documents: DataFrame) -> DataFrame:
     shared = shared_prefixes(documents, common, fragments).join(copies.select("doc_id", "head").distinct(), "doc_id")
     shared = shared.select("fragment", F.col("head").alias("doc_id"), "size", "shingles").dropDuplicates(["fragment", "doc_id"])
     shared = shared.join(heads.select(F.col("head").alias("doc_id"), "bitmap"), "doc_id").checkpoint()
+    # A document with more shared shingles has fewer of its own, so it stands nearer to its family. All
+    # fragments count, so that they choose the same document.
+    shared = shared.join(shared.groupBy("doc_id").agg(F.sum(F.size("shingles")).alias("richness")), "doc_id").checkpoint()
 
     links, components = None, None
     for part, every in ROUNDS:
