@@ -5,7 +5,7 @@ hash with the common ones last, and the order is cut into fragments. Two sets ca
 threshold if they share one of the first shingles of each (the prefix), so
 
 1. each fragment gathers the prefix shingles that fall into it and keeps those of several documents;
-2. fragments propose pairs: first one document of every shingle's list with all others, then, once
+2. each fragment proposes pairs: first one document of every shingle's list with all others, then, once
    those links have formed components, all pairs that still lie in different ones;
 3. the overlap of each proposed pair is counted per fragment and summed.
 
@@ -38,9 +38,8 @@ LEAST_FRAGMENTS = 48
 #: Parts that a set is cut into to count overlaps.
 OVERLAP_PARTS = 8
 FIRST_PARTS = 2
-#: The rounds as (part of the fragments that propose pairs, all pairs or one document of a list with the others).
-#: A few fragments link most near copies, so that the others need not propose the same pairs again.
-ROUNDS = [(1 / 16, False), (1, False), (1, True)]
+#: Whether a round pairs all documents of a list, or one with the others.
+ROUNDS = [False, True]
 BUCKET_BITS = 22
 BITMAP_BITS = 1024
 PAIRS_AT_ONCE = 500_000
@@ -322,12 +321,10 @@ def link_documents(documents: DataFrame) -> DataFrame:
     shared = shared.join(shared.groupBy("doc_id").agg(F.sum(F.size("shingles")).alias("richness")), "doc_id").checkpoint()
 
     links, components = None, None
-    for part, every in ROUNDS:
-        placed = shared.where(F.col("fragment") < part * fragments)
-        if components is None:
-            placed = placed.withColumn("component", F.col("doc_id"))
-        else:
-            placed = placed.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    for every in ROUNDS:
+        placed = shared.withColumn("component", F.col("doc_id"))
+        if components is not None:
+            placed = shared.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         pairs = propose_pairs(placed, every).checkpoint()
         found = linked_pairs(pairs, documents, sizes).checkpoint()
         links = found if links is None else links.unionByName(found)
