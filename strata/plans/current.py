@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,7 +21,8 @@ from strata.plans.gold import GOLD_ADDRESS_COLUMNS, gold_clients_address, gold_p
 from strata.plans.silver import ADDRESS_COLUMNS, CLIENT_COLUMNS, LAT_SQL, LON_SQL, silver_addresses, silver_products
 from strata.schemas import ADDRESS_RECORDS, CLIENT_RECORDS, PRODUCT_RECORDS
 from strata.sinks.files import write_table
-from strata.workspace import ensure_checkpoint_dir, fresh_folder
+from strata.sinks.keyed import merge_keyed, read_keyed
+from strata.workspace import fresh_folder
 
 CLIENT_RECORD_COLUMNS = CLIENT_COLUMNS + ["landed_at", "source_file"]
 ADDRESS_CURRENT_COLUMNS = ["address_id"] + [c for c in ADDRESS_COLUMNS if c != "address_id"] + ["landed_at", "source_file"]
@@ -62,40 +62,19 @@ def current_products(records: DataFrame) -> DataFrame:
 @dataclass
 class MergeResult:
     table: DataFrame
-    merged_rows: int
+    written_buckets: int
     rejected_rows: int
 
 
-def _read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def merge_current(spark: SparkSession, incoming: DataFrame, path: str, key: str, rank: list[Column],
                   schema: StructType) -> MergeResult:
     """Merge `incoming` rows into the current-state table stored at `path`, keeping the newest
-    version per key. Rows with a null key are rejected and counted. Merging the same rows again
-    leaves the table unchanged.
-
-    The merged state is checkpointed to the session's shared checkpoint folder before the table is
-    replaced, so the overwrite never reads the files it deletes and a lost executor recomputes
-    from the checkpoint rather than from the replaced table."""
-    ensure_checkpoint_dir(spark)
-    cols = schema.fieldNames()
-    rows = incoming.select(*cols)
-    rejected = rows.where(F.col(key).isNull()).count()
-    existing = _read_if_exists(spark, path, schema)
-    candidates = rows if existing is None else existing.select(*cols).unionByName(rows)
-    merged = latest_per_key(candidates, [key], rank).checkpoint(eager=True)
-    write_table(merged, path, "parquet", "overwrite", table=path)
-    stored = spark.read.schema(schema).parquet(path)
-    return MergeResult(stored, merged.count(), rejected)
+    version per key. Rows with a null key are rejected and counted. Only buckets of keys that change
+    are written, so merging the same rows again writes nothing, and a merge that stops halfway leaves
+    the table as it was. `read_keyed` reads the table."""
+    rejected = incoming.where(F.col(key).isNull()).count()
+    written = merge_keyed(spark, incoming, path, key, rank, schema)
+    return MergeResult(read_keyed(spark, path, schema), written, rejected)
 
 
 def run_client_upsert(spark: SparkSession, feed_dir: str, table_dir: str | None = None) -> DataFrame:
