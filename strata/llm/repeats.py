@@ -4,9 +4,10 @@ A window is a run of `WINDOW` bytes. Its anchor is the smallest hash of its `ANC
 equal windows have equal anchors, and a fragment is a run of neighbouring windows with one anchor.
 Fragments are dealt out by anchor: all copies of a window meet in one bucket, whatever their
 documents. Equal fragments, by a 64-bit hash of their text, are represented by the earliest. Where
-different fragments share an anchor, their windows are radix-sorted from the ends to the beginnings.
-The sort also shows where neighbours stop sharing a whole window, which gives the repeated intervals;
-all windows of an interval but the earliest are repeats.
+different fragments share an anchor, their windows are put in suffix order, shard by shard. The shards'
+orders are then merged by refining how they interleave, symbol by symbol, without sorting a window again.
+Both steps show where neighbours stop sharing a whole window, which gives the repeated intervals; all
+windows of an interval but the earliest are repeats.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ WINDOW = 100
 ANCHOR = 40
 #: Windows whose order is built as one shard.
 SHARD_WINDOWS = 1 << 18
+#: Characters of all texts per bucket of anchors.
+BUCKET_CHARS = 1 << 24
 
 LONGS = pa.list_(pa.int64())
 
@@ -73,12 +76,11 @@ def _fragments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return document[start], start - offsets[document[start]], windows, anchor[start], content
 
 
-def _bucket_rows(bucket: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _bucket_rows(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per bucket with the values of each column that belong there."""
     order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    filled = np.flatnonzero(np.diff(edges))
-    first = pa.array(np.append(edges[filled], len(order)), pa.int32())
+    filled, first = np.unique(bucket[order], return_index=True)
+    first = pa.array(np.append(first, len(order)), pa.int32())
     lists = [pa.ListArray.from_arrays(first, pa.array(c[order].view(np.int64) if c.dtype == np.uint64 else c[order])) for c in columns.values()]
     return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *lists], ["bucket", *columns])
 
@@ -106,7 +108,7 @@ def anchored_fragments(documents: DataFrame, buckets: int) -> DataFrame:
                 if len(start):
                     doc_id = rows.column("doc_id").to_numpy()[document]
                     columns = {"ids": doc_id, "starts": start.astype(np.int32), "windows": windows.astype(np.int32), "anchors": anchor, "contents": content}
-                    yield _bucket_rows((anchor % np.uint64(buckets)).astype(np.int64), buckets, columns)
+                    yield _bucket_rows((anchor % np.uint64(buckets)).astype(np.int64), columns)
 
     def compare(group: pa.Table) -> pa.Table:
         doc_id, start, windows, anchor, content = (_flat(group, c) for c in ("ids", "starts", "windows", "anchors", "contents"))
@@ -133,9 +135,9 @@ def anchored_fragments(documents: DataFrame, buckets: int) -> DataFrame:
     return blobs.groupBy("bucket").applyInArrow(compare, "bucket int, known int, doc_id long, starts array<int>, windows array<int>")
 
 
-def refine(places: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def suffix_order(places: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """`places` (starts of windows in `text`) in suffix order up to a window's length, and whether
-    each shares its whole window with the one before.
+    each shares its whole window with the one before. Equal windows keep their order.
 
     A radix sort from the windows' ends: each round splits the order by what follows by the two bytes
     before it. Places that were apart, or are split now, no longer share a prefix.
@@ -153,9 +155,29 @@ def refine(places: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def merge_shards(shards: list[np.ndarray], text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As `refine`, for the windows of all shards together, which are sorted anew; places of equal
-    windows keep the order of their shards."""
-    return refine(np.concatenate(shards), text)
+    """The places of all shards in one suffix order, and whether each shares its whole window with the
+    one before. Each shard is in suffix order; equal windows keep the order of their shards.
+
+    The interleave starts as one block, shard after shard. Each round splits the blocks by their next
+    bytes. Within a block every shard's places already ascend by those bytes, so that the stable sort
+    only merges runs. Blocks of a single place are done; blocks left at the end are equal windows.
+    """
+    places = np.concatenate(shards)
+    shares = np.ones(len(places), dtype=bool)
+    shares[:1] = False
+    unsettled, at = np.arange(len(places)), 0
+    while at < WINDOW and len(unsettled) > 1:
+        block = np.cumsum(~shares[unsettled]).astype(np.uint64)
+        width = min((64 - int(block[-1]).bit_length()) // 8, WINDOW - at)
+        for k in range(at, at + width):
+            block = block << np.uint64(8) | text[places[unsettled] + k]
+        order = np.argsort(block, kind="stable")
+        places[unsettled], block = places[unsettled[order]], block[order]
+        shares[unsettled[1:]] = block[1:] == block[:-1]
+        in_block = shares[unsettled]
+        in_block[:-1] |= in_block[1:]
+        unsettled, at = unsettled[in_block], at + width
+    return places, shares
 
 
 def repeated_windows(documents: DataFrame, fragments: DataFrame, buckets: int) -> DataFrame:
@@ -185,7 +207,7 @@ def repeated_windows(documents: DataFrame, fragments: DataFrame, buckets: int) -
         text = np.frombuffer(b"".join(group.column("bodies").to_pylist()), dtype=np.uint8)
         begins = np.cumsum(windows + WINDOW - 1) - (windows + WINDOW - 1)
         order = np.lexsort((start, doc_id))
-        # Places of windows in order of document and start; an interval's first is its earliest.
+        # Places of windows in order of document and start; the first of equal windows is their earliest.
         count = windows[order]
         ends = np.cumsum(count)
         step = np.arange(ends[-1]) - np.repeat(ends - count, count)
@@ -193,13 +215,14 @@ def repeated_windows(documents: DataFrame, fragments: DataFrame, buckets: int) -
         fragment = np.repeat(order, count)
         by_place = np.zeros(len(text), dtype=np.int64)
         by_place[places] = np.arange(len(places))
-        shards = [refine(places[k : k + SHARD_WINDOWS], text)[0] for k in range(0, len(places), SHARD_WINDOWS)]
-        merged, shares = merge_shards(shards, text)
-        numbers = by_place[merged]
-        first = np.flatnonzero(~shares)
-        earliest = np.repeat(np.minimum.reduceat(numbers, first), np.diff(np.append(first, len(numbers))))
         repeat = np.zeros(len(places), dtype=bool)
-        repeat[numbers[numbers != earliest]] = True
+        shards = []
+        for k in range(0, len(places), SHARD_WINDOWS):
+            ordered, shares = suffix_order(places[k : k + SHARD_WINDOWS], text)
+            repeat[by_place[ordered[shares]]] = True
+            shards.append(ordered[~shares])
+        merged, shares = merge_shards(shards, text)
+        repeat[by_place[merged[shares]]] = True
         starts_run = repeat & ~np.concatenate([[False], repeat[:-1] & (step[1:] > 0)])
         ends_run = repeat & ~np.concatenate([repeat[1:] & (step[1:] > 0), [False]])
         a, b = np.flatnonzero(starts_run), np.flatnonzero(ends_run)
@@ -225,9 +248,10 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = number_documents(documents.drop(*NEW))
     texts = numbered.texts.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_CHARS)
     fragments = anchored_fragments(texts, buckets).checkpoint()
     merged = repeated_windows(texts, fragments.where("known = 0"), buckets)
     runs = fragments.where("known = 1").select("doc_id", "starts", "windows").unionByName(merged).groupBy(F.col("doc_id").alias(NUMBER)).agg(
