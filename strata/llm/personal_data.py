@@ -1,7 +1,7 @@
 """Personal data in text, found by fixed formats and by the contexts those teach.
 
 Matches of the fixed formats (e-mail and IP addresses, payment cards, phone numbers) are the seeds.
-The words before them become patterns, and patterns and the identifiers seen in them form a graph.
+The words around them become patterns, and patterns and the identifiers seen in them form a graph.
 Scores pass back and forth over it: a pattern is as good as the identifiers it introduces, an
 identifier as good as its best pattern. Good patterns then mark looser formats, such as a phone
 number without its country code, that the fixed formats miss.
@@ -30,26 +30,39 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOOSE = r"(?<!\S)(?:[^\s@]++@[^\s@]++|[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){3,7}+|\(?[0-9](?:[\x20().-]{0,2}+[0-9])++)"
 AT_MOST_255 = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})"
 
-#: Words before an identifier that make a pattern, and the characters they are looked for in.
-CONTEXT = r"(\S+\s+\S+)\s*$"
-CONTEXT_CHARS = 80
+#: One and two words at the start of a text; those before an identifier are found from its end.
+ONE_WORD = r"^\s*+(\S++)"
+TWO_WORDS = r"^\s*+(\S++\s++\S++)"
 ROUNDS = 3
 #: Different seeds that a pattern needs, and the score from which patterns and identifiers count.
 MIN_SEEDS = 3
 MIN_SCORE = 0.7
 
 
+def patterns_around(before: Column, after: Column) -> Column:
+    """The patterns that a place in a text offers, with `_` for the place itself: the two words before it,
+    the word before it, the word after it, and the last two together. Single words need a letter."""
+    back = F.reverse(before)
+    two, one = (F.lower(F.reverse(F.regexp_extract(back, words, 1))) for words in (TWO_WORDS, ONE_WORD))
+    following = F.lower(F.regexp_extract(after, ONE_WORD, 1))
+    ahead, behind = one.rlike(r"\p{L}"), following.rlike(r"\p{L}")
+    return F.array_compact(F.array(
+        F.when(two != "", F.concat(F.regexp_replace(two, r"\s+", " "), F.lit(" _"))), F.when(ahead, F.concat(one, F.lit(" _"))),
+        F.when(behind, F.concat(F.lit("_ "), following)), F.when(ahead & behind, F.concat_ws(" _ ", one, following)),
+    ))
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """(start, end, value, before) of each match of `pattern`, in code points with the end exclusive;
-    `before` is the end of the text between the last match and this one."""
+    """(start, end, value, patterns) of each match of `pattern`, in code points with the end exclusive;
+    words of the matches next to it are not part of a match's patterns."""
     values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    paired = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    paired = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap"), F.slice(gaps, 2, F.size(values)).alias("after"))
+    none = F.array().cast("array<struct<start:int,end:int,value:string,patterns:array<string>>>")
 
     def place(done: Column, item: Column) -> Column:
         start = done["at"] + F.length(item["gap"])
         end = start + F.length(item["value"])
-        found = F.struct(start.alias("start"), end.alias("end"), item["value"].alias("value"), F.right(item["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
+        found = F.struct(start.alias("start"), end.alias("end"), item["value"].alias("value"), patterns_around(item["gap"], item["after"]).alias("patterns"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
 
     return F.aggregate(paired, F.struct(F.lit(0).alias("at"), none.alias("found")), place, lambda done: done["found"])
@@ -60,7 +73,7 @@ def _digits(value: Column) -> Column:
 
 
 def _with_kind(match: Column, kind: Column) -> Column:
-    return F.struct(match["start"].alias("start"), kind.alias("kind"), *[match[c].alias(c) for c in ("end", "value", "before")])
+    return F.struct(match["start"].alias("start"), kind.alias("kind"), *[match[c].alias(c) for c in ("end", "value", "patterns")])
 
 
 def _all_of_kind(found: Column, kind: int) -> Column:
@@ -69,7 +82,7 @@ def _all_of_kind(found: Column, kind: int) -> Column:
 
 def base_matches(text: Column) -> Column:
     """The matches of the fixed formats, each with the number of its kind in `KINDS`."""
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    none = F.array().cast("array<struct<start:int,end:int,value:string,patterns:array<string>>>")
     has_digit = text.rlike("[0-9]")
     email = F.when(F.contains(text, F.lit("@")), matches(text, EMAIL)).otherwise(none)
     ip = F.when(has_digit, F.filter(matches(text, IP), lambda m: m["value"].rlike(rf"^{AT_MOST_255}(?:\.{AT_MOST_255}){{3}}$"))).otherwise(none)
@@ -90,7 +103,7 @@ def loose_matches(text: Column) -> Column:
     )
     found = F.filter(F.transform(matches(text, LOOSE), lambda m: _with_kind(m, kind(m))), lambda m: m["kind"].isNotNull())
     return F.when(text.rlike("[0-9@]"), found).otherwise(
-        F.array().cast("array<struct<start:int,kind:int,end:int,value:string,before:string>>")
+        F.array().cast("array<struct<start:int,kind:int,end:int,value:string,patterns:array<string>>>")
     )
 
 
@@ -117,26 +130,27 @@ def find_personal_data(documents: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """doc_id, base and learned of every row: arrays of (start, kind, end) spans in the whole text.
 
     `base` holds the fixed formats' leftmost non-overlapping matches per kind, `learned` further spans
-    that overlap none of them. Null and empty texts have neither. Rows that share a doc_id share
-    their learned spans.
+    that overlap none of them. Null and empty texts have neither. Every row has its own spans, also where
+    doc_id is repeated or null. Extra columns are ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     clear = lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
     found = documents.select(F.col("doc_id").cast("long"), base_matches(text).alias("base"), loose_matches(text).alias("loose"))
-    found = found.withColumn("loose", F.filter("loose", clear)).checkpoint()
+    # The checkpoint keeps the numbers, which tell rows apart.
+    found = found.withColumn("loose", F.filter("loose", clear)).withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
     def mentions(column: str) -> DataFrame:
-        rows = found.select("doc_id", F.explode(column).alias("m")).select("doc_id", "m.*")
-        return rows.withColumn("pattern", F.lower(F.regexp_extract("before", CONTEXT, 1))).where("pattern != ''").drop("before")
+        rows = found.select("row", F.explode(column).alias("m")).select("row", "m.*")
+        return rows.withColumn("pattern", F.explode("patterns")).drop("patterns")
 
     loose = mentions("loose")
     seen = mentions("base").withColumn("seed", F.lit(True)).unionByName(loose.withColumn("seed", F.lit(False)))
-    learned = loose.join(good_patterns(seen, rounds), ["kind", "pattern"]).groupBy("doc_id").agg(
+    learned = loose.join(good_patterns(seen, rounds), ["kind", "pattern"]).groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("start", "kind", "end"))).alias("learned")
     )
     spans = F.transform("base", lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end")))
-    return found.select("doc_id", spans.alias("base")).join(learned, "doc_id", "left").withColumn(
+    return found.select("row", "doc_id", spans.alias("base")).join(learned, "row", "left").drop("row").withColumn(
         "learned", F.coalesce("learned", F.array().cast("array<struct<start:int,kind:int,end:int>>"))
     )
 
