@@ -95,11 +95,12 @@ def base_matches(text: Column) -> Column:
 
 
 def loose_matches(text: Column) -> Column:
-    """The matches of `LOOSE`, each with the kind that it looks like."""
+    """The matches of `LOOSE`, each with the kind that it looks like. Long numbers are cards only if their
+    check digit is right, whatever stands around them."""
     digits = lambda m: F.length(_digits(m["value"]))
     kind = lambda m: (
         F.when(F.contains(m["value"], F.lit("@")), 0).when(F.contains(m["value"], F.lit(":")), 1)
-        .when(digits(m).between(12, 19), 2).when(digits(m).between(7, 11), 3)
+        .when(digits(m).between(12, 19) & F.call_function("luhn_check", _digits(m["value"])), 2).when(digits(m).between(7, 11), 3)
     )
     found = F.filter(F.transform(matches(text, LOOSE), lambda m: _with_kind(m, kind(m))), lambda m: m["kind"].isNotNull())
     return F.when(text.rlike("[0-9@]"), found).otherwise(
