@@ -15,6 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DUPLICATE_ROW = "duplicate_row"
+#: Failures that are held at once while a row's failures are repeated.
+REPEAT_BLOCK = 10_000
+
+
+def _repeated(failures: DataFrame, times: str) -> DataFrame:
+    """Each row of `failures` as often as its column `times` says (at least once), without that column."""
+    blocks = failures.withColumn("_at", F.explode(F.sequence(F.lit(0).cast("long"), F.col(times) - 1, F.lit(REPEAT_BLOCK).cast("long"))))
+    left = F.least(F.col(times) - F.col("_at"), F.lit(REPEAT_BLOCK)).cast("int")
+    return blocks.withColumn("_one", F.explode(F.array_repeat(F.lit(True), left))).drop(times, "_at", "_one")
 
 
 def distinct_rows(df: DataFrame, count: str = "_n") -> DataFrame:
@@ -28,11 +37,8 @@ def failures_of_distinct(rows: DataFrame, rules: Mapping[str, Column], carry: Se
     then n - 1 repeat failures for a row present n times."""
     names = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()])
     per_rule = rows.select(*carry, count, F.explode(F.filter(names, lambda x: x.isNotNull())).alias("rule"))
-    ruled = per_rule.select(*carry, F.explode(F.array_repeat(F.col("rule"), F.col(count).cast("int"))).alias("rule"))
-    repeats = rows.where(F.col(count) > 1).select(
-        *carry, F.explode(F.array_repeat(F.lit(DUPLICATE_ROW), (F.col(count) - 1).cast("int"))).alias("rule")
-    )
-    return ruled.unionByName(repeats)
+    repeats = rows.where(F.col(count) > 1).select(*carry, (F.col(count) - 1).alias(count), F.lit(DUPLICATE_ROW).alias("rule"))
+    return _repeated(per_rule, count).unionByName(_repeated(repeats, count))
 
 
 def validate(df: DataFrame, rules: Mapping[str, Column], carry: Sequence[str]) -> DataFrame:

@@ -23,10 +23,15 @@ from strata.plans.analytics import standardize_addresses
 from strata.plans.current import current_addresses
 
 
-def delivery_zones(addresses: DataFrame, zones: int = 12, seed: int = 7, max_iter: int = 20) -> DataFrame:
+#: Steps that k-means may take. It stops by itself, since no step makes the zones less compact.
+NO_LIMIT = 2**31 - 1
+WORD_BREAK = r"[^\p{L}\p{N}]+"
+
+
+def delivery_zones(addresses: DataFrame, zones: int = 12, seed: int = 7) -> DataFrame:
     """Each current address with usable coordinates assigned to one of `zones` compact zones:
     k-means on the coordinates projected to an approximately equal-distance plane (longitude scaled
-    by the cosine of the mean latitude). Returns address_id, client_id, lat, lon, zone, the zone
+    by the cosine of the mean latitude), repeated until the centres rest. Returns address_id, client_id, lat, lon, zone, the zone
     centre and the great-circle distance to it."""
     pts = standardize_addresses(current_addresses(addresses)).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     mean_lat = pts.agg(F.avg("lat")).first()[0]
@@ -39,7 +44,7 @@ def delivery_zones(addresses: DataFrame, zones: int = 12, seed: int = 7, max_ite
     scale = math.cos(math.radians(mean_lat))
     plane = pts.withColumn("x", F.col("lon") * scale).withColumn("y", F.col("lat"))
     features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(plane).persist()
-    model = KMeans(k=zones, seed=seed, maxIter=max_iter, initMode="k-means||", featuresCol="features",
+    model = KMeans(k=zones, seed=seed, maxIter=NO_LIMIT, initMode="k-means||", featuresCol="features",
                    predictionCol="zone").fit(features)
     centres = model.clusterCenters()
     centre_lat = F.element_at(F.array(*[F.lit(float(c[1])) for c in centres]), F.col("zone") + 1)
@@ -66,21 +71,22 @@ def listing_text(listings: DataFrame) -> DataFrame:
     )
 
 
-def category_pipeline(words: int = 1 << 18) -> Pipeline:
-    """Word counts of the text over the `words` most frequent words, and a multinomial naive Bayes
+def category_pipeline(words: int) -> Pipeline:
+    """Word counts of the text over a vocabulary of up to `words` words, and a multinomial naive Bayes
     model over the normalised category; without a known word it falls back to the category prior.
     Smoothing is light because most words are series names that occur only a few times."""
     return Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_BREAK, toLowercase=True),
         CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=words),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),
     ])
 
 
 def train_category_model(labelled: DataFrame):
-    """Fit the category pipeline on rows with `text` and `label_text`."""
-    return category_pipeline().fit(labelled)
+    """Fit the category pipeline on rows with `text` and `label_text`, over all their words."""
+    words = labelled.select(F.explode(F.split(F.lower("text"), WORD_BREAK))).distinct().count()
+    return category_pipeline(max(1, words)).fit(labelled)
 
 
 def predict_categories(model, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from strata.operators import rules
 from strata.plans import quality
 from tests.compare import assert_same_rows
 
@@ -34,3 +36,10 @@ def test_client_validation_passes_on_clean_rows(spark, odd, tmp_path):
         SELECT DISTINCT * FROM client_records
         WHERE client_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
           AND NOT coalesce(updated_at < created_at, false) AND NOT coalesce(date_of_birth > created_at, false)""")
+
+
+def test_failures_repeat_as_often_as_their_row(spark):
+    rows = spark.range(25_001).select(F.lit("a").alias("k")).unionByName(spark.createDataFrame([("b",), ("c",)], "k string"))
+    found = rules.validate(rows, {"is_a": F.col("k") == "a", "is_b": F.col("k") == "b"}, ["k"])
+    counts = {(r.k, r.rule): r["count"] for r in found.groupBy("k", "rule").count().collect()}
+    assert counts == {("a", "is_a"): 25_001, ("a", "duplicate_row"): 25_000, ("b", "is_b"): 1}
