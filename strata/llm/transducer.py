@@ -1,7 +1,7 @@
 """SentencePiece BPE encoding and decoding as a weighted finite-state transducer.
 
 Three machines are compiled from a model file. The normaliser puts the space mark before the text
-and in place of spaces. The piece machine is the trie of all pieces: reading a piece's characters
+and in place of spaces; models whose own normaliser does anything else are refused. The piece machine is the trie of all pieces: reading a piece's characters
 from its root emits the piece at cost one. The byte machine turns a character without a piece into
 the pieces of its UTF-8 bytes. A piece may follow another only if merging the characters of the two
 by the model's scores gives back just these two; any other step costs infinity. That local rule holds
@@ -32,11 +32,20 @@ NEVER = 1 << 40
 BLOCK_BYTES = 8 << 20
 
 
+def only_marks_spaces(model: SentencePieceProcessor) -> bool:
+    """Whether the model's normaliser leaves every character as it is but for the space marks."""
+    characters = "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x110000)]))
+    probe = f" a  b {characters}  "
+    return model.normalize(probe) == SPACE_MARK + probe.replace(" ", SPACE_MARK)
+
+
 class Transducer:
     """The machines of the BPE model at `path`."""
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
+        if not only_marks_spaces(model):
+            raise ValueError(f"{path}: the model's normaliser changes texts, which is not supported")
         size = model.vocab_size()
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         special = {i for i in range(size) if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
@@ -232,7 +241,7 @@ def encode_texts(documents: DataFrame, model: str) -> DataFrame:
     """doc_id, ids and round_trip of every row: the piece ids of the whole text, and whether decoding
     them gives it back. Null and empty texts have no ids. A text that itself holds the space mark
     decodes to a space there. `model` is the path of a SentencePiece BPE model that every executor
-    can open; repeated rows are encoded alike."""
+    can open and whose normaliser only marks spaces, else the job fails; repeated rows are encoded alike."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = load_transducer(model)

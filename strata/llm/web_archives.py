@@ -34,6 +34,8 @@ WARC_DATE = "2026-01-01T00:00:00Z"
 LEAST_REVISIT_BYTES = 1000
 #: Records that a reading task fetches at a time.
 RUN_RECORDS = 500
+#: Compressed bytes that one task reads back.
+TASK_BYTES = 1 << 26
 
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -77,7 +79,8 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     large = pages.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES)
     stored = large.groupBy(F.sha1("payload").alias("digest")).agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("copies"))
-    copies = F.when(F.octet_length("payload") >= LEAST_REVISIT_BYTES, F.sha1("payload"))
+    # Small pages match no digest; keys of their own spread them over the join's tasks.
+    copies = F.when(F.octet_length("payload") >= LEAST_REVISIT_BYTES, F.sha1("payload")).otherwise(F.xxhash64("page_id", "url").cast("string"))
     found = pages.withColumn("digest", copies).join(stored.where("copies > 1").drop("copies"), "digest", "left")
     return found.select("page_id", "url", "payload", F.when(~F.col("stored").eqNullSafe(F.col("page_id")), F.col("stored")).alias("refers_to"))
 
@@ -140,8 +143,12 @@ def read_archives(packages: DataFrame) -> DataFrame:
                         at += length
                 yield pa.RecordBatch.from_pylist(found, SCHEMA)
 
-    places = packages.select("path").mapInArrow(runs, "path string, start long, lengths array<long>")
-    return places.repartition("path", "start").mapInArrow(fetch, RECORDS)
+    spark = packages.sparkSession
+    ensure_checkpoint_dir(spark)
+    places = packages.select("path").mapInArrow(runs, "path string, start long, lengths array<long>").checkpoint()
+    size = places.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    # A place is tiny, but what it stands for is not: the number of tasks follows the bytes to read.
+    return places.repartition(max(spark.sparkContext.defaultParallelism, -(-size // TASK_BYTES))).mapInArrow(fetch, RECORDS)
 
 
 SCHEMA = pa.schema([
