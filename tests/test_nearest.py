@@ -77,3 +77,26 @@ def test_neighbours_across_the_180th_meridian(spark):
                                "id string, g string, lat double, lon double")
     got = {(r["id"], r["rank"]): r["neighbor_id"] for r in k_nearest(df, "g", "id", "lat", "lon", k=2).collect()}
     assert got == {("a", 1): "b", ("a", 2): "c", ("b", 1): "a", ("b", 2): "c", ("c", 1): "a", ("c", 2): "b"}
+
+
+@pytest.mark.parametrize("tile_sites", [1, 7, 64])
+def test_neighbours_in_other_tiles_are_found(spark, tile_sites):
+    # Made-up places: a dense field, a row of equally distant ones, pairs far away from all others, and both poles.
+    import random
+
+    from strata.operators.neighbors import k_nearest
+
+    rng = random.Random(4)
+    rows = [("d", f"f{i:03d}", 40 + rng.random() / 50, -3 + rng.random() / 50) for i in range(150)]
+    rows += [("d", f"r{i:02d}", 41.0, -3.0 + i / 64) for i in range(30)]
+    rows += [("d", "far0", -35.0, 149.0), ("d", "far1", -35.001, 149.0), ("d", "north", 90.0, 0.0), ("d", "south", -90.0, 0.0)]
+    rows += [("e", f"e{i}", 40.01, -3.0 + i / 1000) for i in range(4)]
+    found = k_nearest(spark.createDataFrame(rows, "g string, id string, lat double, lon double"), "g", "id", "lat", "lon", k=3, tile_sites=tile_sites)
+    got = {(r["id"], r["rank"]): r["distance_km"] for r in found.collect()}
+    want = {}
+    for g, pid, la, lo in rows:
+        others = sorted(_hav((la, lo), (b[2], b[3])) for b in rows if b[0] == g and b[1] != pid)
+        want |= {(pid, r): dist for r, dist in enumerate(others[:3], 1)}
+    assert got.keys() == want.keys()
+    for key, dist in want.items():
+        assert math.isclose(got[key], dist, rel_tol=1e-9, abs_tol=1e-7), key
