@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import feeds
 from strata.operators.routes import capacity_routes
+from strata.operators.skew import hot_keys, salted_join
 from strata.plans.analytics import address_standardize
-from strata.plans.current import GOLD_CLIENTS_ADDRESS_CURRENT_SQL, gold_clients_address_current
-from strata.plans.gold import GOLD_ADDRESS_COLUMNS
+from strata.plans.current import CLIENT_RECORD_COLUMNS, GOLD_CLIENTS_ADDRESS_CURRENT_SQL, address_rank, client_rank
+from strata.plans.gold import ADDRESS_DETAIL_COLUMNS, CLIENT_DETAIL_COLUMNS, GOLD_ADDRESS_COLUMNS
+from strata.plans.silver import silver_address_value
 from strata.workspace import ensure_checkpoint_dir
 
 VEHICLE_STOPS = 100
@@ -50,12 +52,49 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
+def states_before_and_now(records: DataFrame, key: str, rank: list[Column], since: dt.datetime) -> DataFrame:
+    """(key, old, new): the newest version per non-null key among the records landed before `since`, and
+    among all. Every record is shuffled once, for both."""
+    early = F.coalesce(F.col("landed_at") < F.lit(since), F.lit(False))
+    version = F.struct(*[r.alias(f"_r{i}") for i, r in enumerate(rank)], F.struct(*records.columns).alias("row"))
+    newest = records.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max(F.when(early, version)).alias("early"), F.max(F.when(~early, version)).alias("late"))
+    return newest.select(key, F.col("early.row").alias("old"), F.greatest("early", "late")["row"].alias("new"))
+
+
+def _differing(columns: list[str], value=lambda name, column: column) -> Column:
+    """The names of the fields in which the structs `old` and `new` differ."""
+    differs = [F.when(~value(c, F.col(f"old.{c}")).eqNullSafe(value(c, F.col(f"new.{c}"))), F.lit(c)) for c in columns]
+    return F.array_compact(F.array(*differs))
+
+
 def gold_address_changes(clients: DataFrame, addresses: DataFrame, since: dt.datetime = LAST_PULL) -> DataFrame:
     """How the current gold delivery addresses differ from what they were before `since`, when only the
-    records landed earlier were known. A client's change shows at each of its addresses."""
-    earlier = F.col("landed_at") < F.lit(since)
-    before = gold_clients_address_current(clients.where(earlier), addresses.where(earlier))
-    return changed_rows(before, gold_clients_address_current(clients, addresses), "address_id")
+    records landed earlier were known. A client's change shows at each of its addresses. Addresses are
+    compared before their clients are looked up, so only ids and column names go through the joins."""
+    none = F.array().cast("array<string>")
+    states = states_before_and_now(addresses, "address_id", address_rank(), since)
+    places = states.select(
+        "address_id", F.col("old.client_id").alias("_from"), F.col("new.client_id").alias("client_id"),
+        _differing([c for c in ADDRESS_DETAIL_COLUMNS if c != "address_id"], silver_address_value).alias("_place"),
+    )
+    details = states_before_and_now(clients.select(*CLIENT_RECORD_COLUMNS), "client_id", client_rank(), since).select(
+        "client_id", *[F.when(F.col(f"{s}.status") == "active", F.col(s)).alias(s) for s in ("old", "new")])
+    client_changes = details.select("client_id", _differing(CLIENT_DETAIL_COLUMNS).alias("_client")).where(F.size("_client") > 0)
+
+    one_sided = places.where(F.col("_from").isNull() != F.col("client_id").isNull()).select(
+        "address_id", F.when(F.col("_from").isNull(), "added").otherwise("removed").alias("change"), none.alias("changed_columns"))
+    stayed = salted_join(places.where(F.col("_from") == F.col("client_id")), client_changes, "client_id", "left",
+                         hot=hot_keys(addresses.select("client_id"), "client_id"))
+    moved = (
+        places.where(F.col("_from") != F.col("client_id"))
+        .join(details.select(F.col("client_id").alias("_from"), "old"), "_from", "left")
+        .join(details.select("client_id", "new"), "client_id", "left")
+    )
+    changed = stayed.select("address_id", F.concat(F.coalesce("_client", none), "_place").alias("changed_columns")).unionByName(
+        moved.select("address_id", F.concat(F.array(F.lit("client_id")), _differing(CLIENT_DETAIL_COLUMNS), "_place").alias("changed_columns")))
+    return one_sided.unionByName(
+        changed.where(F.size("changed_columns") > 0).select("address_id", F.lit("changed").alias("change"), "changed_columns"))
 
 
 def run_gold_address_changes(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ status filter is pushed into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import feeds
@@ -24,11 +24,16 @@ def silver_clients(clients: DataFrame) -> DataFrame:
     return filter_equals(clients, "status", "active").select(*CLIENT_COLUMNS)
 
 
+def silver_address_value(name: str, value: Column) -> Column:
+    """The silver value of the address column `name`: `lat` and `lon` as 32-bit floats, others unchanged."""
+    return parse_float_text(value, "float") if name in ("lat", "lon") else value
+
+
 def silver_addresses(addresses: DataFrame) -> DataFrame:
     """Every address row with `lat` and `lon` converted from text to 32-bit floats; text that is not
     a number becomes null, and no range check is made."""
     return addresses.select(
-        *[parse_float_text(F.col(c), "float").alias(c) if c in ("lat", "lon") else F.col(c) for c in ADDRESS_COLUMNS]
+        *[silver_address_value(c, F.col(c)).alias(c) for c in ADDRESS_COLUMNS]
     )
 
 
