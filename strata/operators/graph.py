@@ -49,3 +49,12 @@ def connected_components(edges: DataFrame, node: str = "node", link: str = "link
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
+
+
+def linked_components(edges: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
+    """As `connected_components`, for the nodes that share a link with another node only. A link with a
+    single node connects nothing; such links, usually most of them, are left out before the first round,
+    so the rounds shuffle and store only what can still change."""
+    # Smallest and greatest node are combined map-side, however many nodes a link has.
+    shared = edges.groupBy(link).agg(F.min(node).alias("_first"), F.max(node).alias("_last")).where("_first < _last")
+    return connected_components(edges.join(shared.select(link), link, "left_semi"), node, link)

@@ -26,7 +26,7 @@ from strata.plans.current import (
     current_clients,
     current_products,
 )
-from strata.operators.graph import connected_components
+from strata.operators.graph import linked_components
 from strata.operators.neighbors import k_nearest
 from strata.operators.skew import hot_keys, salted_join
 from strata.plans.quality import package_elements
@@ -559,7 +559,7 @@ def client_identity_clusters(clients: DataFrame) -> DataFrame:
     """Client ids of the same person, linked transitively through shared normalised emails or
     phone numbers: one row per client in a cluster of two or more, with the cluster's smallest
     client id and its size."""
-    comps = connected_components(identity_links(clients), "client_id", "link")
+    comps = linked_components(identity_links(clients), "client_id", "link")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") >= 2)
     return comps.join(sizes, "component").select(
         F.col("node").alias("client_id"), F.col("component").alias("cluster_id"), "cluster_size"

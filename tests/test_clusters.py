@@ -6,7 +6,8 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from strata.operators.graph import connected_components
+from strata.operators import graph
+from strata.operators.graph import connected_components, linked_components
 from strata.plans import analytics
 
 
@@ -76,3 +77,13 @@ def test_long_chain_collapses_to_smallest_id(spark):
     edges = spark.createDataFrame(rows, "node string, link string")
     comps = {r["node"]: r["component"] for r in connected_components(edges).collect()}
     assert set(comps.values()) == {"n00"}
+
+
+def test_links_of_a_single_node_stay_out_of_the_rounds(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(graph, "connected_components", lambda edges, *names: seen.append(edges) or connected_components(edges, *names))
+    # Made-up links: a and b share one, c has one of its own twice, d has none.
+    rows = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "z"), ("c", "z"), ("d", None)]
+    comps = linked_components(spark.createDataFrame(rows, "node string, link string"))
+    assert {tuple(r) for r in comps.collect()} == {("a", "a"), ("b", "a")}
+    assert seen[0].count() == 2
