@@ -23,6 +23,8 @@ CLIENT_DETAILS = ["first_name", "last_name", "email", "phone_number", "status"]
 ENRICHED = ("address_id string, client_id string, landed_at timestamp, first_name string, last_name string, "
             "email string, phone_number string, status string, batch_id long")
 LANDED_ON = "landed_on"
+#: Rows of one landing date that de-duplication compares in one task.
+PART_ROWS = 500_000
 STORED_ADDRESSES = T.StructType(
     ADDRESS_RECORDS.fields + [T.StructField(LANDED_ON, T.DateType()), T.StructField(BATCH, T.LongType())]
 )
@@ -54,14 +56,18 @@ def run_address_enrichment(spark: SparkSession, source_dir: str, client_records:
 
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Store the distinct rows of the batch that no earlier batch stored."""
-    rows = batch.select(*ADDRESS_RECORDS.fieldNames(), F.to_date("landed_at").alias(LANDED_ON)).persist()
-    try:
-        first, last = rows.agg(F.min(LANDED_ON), F.max(LANDED_ON)).first()
-        stored = read_batches(spark, out_dir, STORED_ADDRESSES, before=batch_id)
-        same_dates = stored.where(F.col(LANDED_ON).between(F.lit(first), F.lit(last))).select(*rows.columns)
-        write_batch(rows.subtract(same_dates), out_dir, batch_id, partition_by=[LANDED_ON])
-    finally:
-        rows.unpersist()
+    columns = ADDRESS_RECORDS.fieldNames()
+    rows = batch.select(*columns, F.to_date("landed_at").alias(LANDED_ON))
+    dates = rows.groupBy(LANDED_ON).count()
+    first, last, most = dates.agg(F.min(LANDED_ON), F.max(LANDED_ON), F.max("count")).first()
+    stored = read_batches(spark, out_dir, STORED_ADDRESSES, before=batch_id)
+    same_dates = stored.where(F.col(LANDED_ON).between(F.lit(first), F.lit(last))).select(*rows.columns)
+    candidates = rows.withColumn("_stored", F.lit(False)).unionByName(same_dates.withColumn("_stored", F.lit(True)))
+    # Equal rows meet in one part of their date, and a part is written as one file.
+    part = F.pmod(F.xxhash64(*columns), F.lit(-(-(most or 1) // PART_ROWS))).alias("_part")
+    dealt = candidates.select("*", part).repartition(LANDED_ON, "_part")
+    new = dealt.groupBy(*rows.columns, "_part").agg(F.bool_or("_stored").alias("_stored")).where("not _stored")
+    write_batch(new.select(*rows.columns), out_dir, batch_id, partition_by=[LANDED_ON])
 
 
 def start_address_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
