@@ -3,12 +3,13 @@
 The tables are replaced together, in steps that can be repeated after a stop at any point:
 
 1. the rows that stay are staged beside the tables, and then a list of what was staged;
-2. each table is replaced from its staged rows;
-3. the list and the staged rows are emptied.
+2. the listed tables are emptied, and then listed as emptied;
+3. the staged files are moved into their tables;
+4. the first list is emptied, and then the second.
 
-A run that finds a list finishes that replacement first. Before the list exists the tables are untouched,
-and afterwards every table has a complete staged copy, so no stop loses other clients' rows. Staged rows
-never include erased ones, so no copy of those is left.
+A run that finds tables listed finishes their replacement first. Until all tables are emptied the staged
+rows are complete, and afterwards each staged file is either still there or in its table, so no stop loses
+other clients' rows. Staged rows never include erased ones, so no copy of those is left.
 """
 
 from __future__ import annotations
@@ -37,16 +38,31 @@ def client_key(client_id: Column) -> Column:
     return F.lower(strip_space(client_id))
 
 
-def _staged_tables(spark: SparkSession, lake_dir: str) -> list[tuple[str, str]]:
-    """The tables whose replacement was staged completely but not finished."""
+def _listed_tables(spark: SparkSession, lake_dir: str, step: str) -> list[tuple[str, str]]:
+    """The tables listed as 'staged' or 'emptied' by a replacement that is not finished."""
     try:
-        return [tuple(r) for r in spark.read.schema(STAGED).parquet(f"{_staging(lake_dir)}/staged").collect()]
+        return [tuple(r) for r in spark.read.schema(STAGED).parquet(f"{_staging(lake_dir)}/{step}").collect()]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
 
 
+def _list_tables(spark: SparkSession, lake_dir: str, step: str, tables: list[tuple[str, str]]) -> None:
+    write_table(spark.createDataFrame(tables, STAGED).coalesce(1), f"{_staging(lake_dir)}/{step}")
+
+
+def _move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of the table in `source` to the table in `target`."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in fs.listStatus(path(source)):
+        name = status.getPath().getName()
+        if name.startswith("part-") and not fs.rename(status.getPath(), path(f"{target}/{name}")):
+            raise OSError(f"cannot move {status.getPath()} to {target}")
+    spark.catalog.refreshByPath(target)
+
+
 def stage_erasure(spark: SparkSession, lake_dir: str, requests: DataFrame) -> dict[tuple[str, str], int]:
     """Stage the remaining rows of every table that holds a requested client; returns how many rows of
     each of the `CLIENT_TABLES` belong to requests."""
@@ -59,22 +75,27 @@ def stage_erasure(spark: SparkSession, lake_dir: str, requests: DataFrame) -> di
             write_table(stored.join(keys, "_key", "left_anti").drop("_key"), f"{_staging(lake_dir)}/{layer}/{name}", table=f"staged {layer} {name}")
     staged = [table for table in CLIENT_TABLES if removed[table]]
     if staged:
-        write_table(spark.createDataFrame(staged, STAGED).coalesce(1), f"{_staging(lake_dir)}/staged")
+        _list_tables(spark, lake_dir, "staged", staged)
     return removed
 
 
 def finish_erasure(spark: SparkSession, lake_dir: str) -> None:
-    """Replace the tables whose remaining rows are staged, and empty the staging folder. Does nothing
-    where nothing is staged."""
-    staged = _staged_tables(spark, lake_dir)
-    copies = {table: f"{_staging(lake_dir)}/{table[0]}/{table[1]}" for table in staged}
-    for (layer, name), copy in copies.items():
-        write_table(spark.read.parquet(copy), table_path(lake_dir, layer, name), table=f"{layer} {name}")
+    """Replace the tables whose remaining rows are staged. Does nothing where nothing is staged."""
+    staged = _listed_tables(spark, lake_dir, "staged")
+    emptied = _listed_tables(spark, lake_dir, "emptied")
+    if staged and not emptied:
+        for layer, name in staged:
+            path = table_path(lake_dir, layer, name)
+            schema = spark.read.parquet(f"{_staging(lake_dir)}/{layer}/{name}").schema
+            write_table(spark.createDataFrame([], schema), path, table=f"{layer} {name}")
+        _list_tables(spark, lake_dir, "emptied", staged)
+        emptied = staged
+    for layer, name in staged:
+        _move_files(spark, f"{_staging(lake_dir)}/{layer}/{name}", table_path(lake_dir, layer, name))
     if staged:
-        write_table(spark.createDataFrame([], STAGED), f"{_staging(lake_dir)}/staged")
-    for copy in copies.values():
-        schema = spark.read.parquet(copy).schema
-        write_table(spark.createDataFrame([], schema), copy)
+        _list_tables(spark, lake_dir, "staged", [])
+    if emptied:
+        _list_tables(spark, lake_dir, "emptied", [])
 
 
 def erase_clients(spark: SparkSession, lake_dir: str, requests: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def test_erased_clients_are_gone_and_others_stay(spark, sf0001, tmp_path):
     assert lake_rows(spark, lake) == after
 
 
-@pytest.mark.parametrize("replaced", [0, 3, 5])
+@pytest.mark.parametrize("replaced", [0, 3, 5, 6, 7])
 def test_a_stopped_erasure_can_be_repeated(spark, sf0001, tmp_path, monkeypatch, replaced):
     lake = str(tmp_path / "lake")
     layers.full_refresh(spark, sf0001, lake)
@@ -61,3 +61,28 @@ def test_a_stopped_erasure_can_be_repeated(spark, sf0001, tmp_path, monkeypatch,
     monkeypatch.setattr(erasure, "write_table", write)
     erasure.erase_clients(spark, lake, wanted)
     assert lake_rows(spark, lake) == expected(before, gone)
+
+
+def test_an_erasure_stopped_between_moved_files_can_be_repeated(spark, sf0001, tmp_path, monkeypatch):
+    lake = str(tmp_path / "lake")
+    layers.full_refresh(spark, sf0001, lake)
+    before = lake_rows(spark, lake)
+    wanted, gone = requests(spark, lake)
+    erasure.stage_erasure(spark, lake, wanted)
+    staged = {f.name for f in (tmp_path / "lake/_erasure/silver/clients").glob("part-*")}
+    move = erasure._move_files
+
+    def stop_midway(session, source, target):
+        if source.endswith("gold/clients_address"):
+            raise RuntimeError("stopped")
+        move(session, source, target)
+
+    monkeypatch.setattr(erasure, "_move_files", stop_midway)
+    with pytest.raises(RuntimeError, match="stopped"):
+        erasure.finish_erasure(spark, lake)
+    monkeypatch.setattr(erasure, "_move_files", move)
+    erasure.finish_erasure(spark, lake)
+    assert lake_rows(spark, lake) == expected(before, gone)
+    # The staged files themselves became the table: its rows were not written a second time.
+    assert staged <= {f.name for f in (tmp_path / "lake/silver/clients").glob("part-*")}
+    assert not list((tmp_path / "lake/_erasure").glob("*/*/part-*"))
