@@ -5,7 +5,7 @@ one before it is a change. Every micro-batch stores its distinct (id, landed_at,
 price before them. A landing may be spread over several files and batches: a later batch then stores
 the product's rows from its own first landing time on again, and the newest version of a row counts.
 The stored rows are the state as well, so a restart continues from the last stored batch. Only about
-one row per product extraction is kept, and a batch reads back only the products it carries.
+one row per product extraction is kept.
 """
 
 from __future__ import annotations
@@ -20,34 +20,32 @@ PRICES = "id long, landed_at timestamp, price float, old_price float, batch_id l
 OBSERVED = ["id", "landed_at", "price"]
 
 
+def observed_prices(products: DataFrame) -> DataFrame:
+    """The columns and rows of `products` that count: those with an id and a price."""
+    return products.where(F.col("id").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")).select(*OBSERVED)
+
+
 def with_previous_price(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct prices of `batch`, and the stored ones of the same products that landed no earlier than
-    the batch's first landing, each with the product's previous price (null for its first)."""
-    first = batch.agg(F.min("landed_at")).first()[0]
-    known = stored.select(*OBSERVED).join(batch.select("id").distinct(), "id", "left_semi")
-    # Of all that landed before the batch, one row per product matters: its last price.
-    last = known.where(F.col("landed_at") < F.lit(first)).groupBy("id").agg(
-        F.max(F.struct("landed_at", "price")).alias("last")
-    ).select("id", "last.landed_at", "last.price")
-    same_landings = known.where(F.col("landed_at") >= F.lit(first))
-    prices = batch.unionByName(same_landings).unionByName(last).distinct()
-    previous = F.lag("price").over(Window.partitionBy("id").orderBy("landed_at", "price"))
-    return prices.withColumn("old_price", previous).where(F.col("landed_at") >= F.lit(first))
+    the product's first landing in the batch, each with the product's previous price (null for its first)."""
+    rows = batch.withColumn("arrived", F.col("landed_at")).unionByName(stored.select(*OBSERVED), allowMissingColumns=True)
+    # Dealt out by product once; leaving out repeats and looking back need no other shuffle.
+    prices = rows.repartition("id").groupBy(*OBSERVED).agg(F.min("arrived").alias("arrived"))
+    product = Window.partitionBy("id")
+    return prices.select(
+        *OBSERVED, F.lag("price").over(product.orderBy("landed_at", "price")).alias("old_price"), F.min("arrived").over(product).alias("first")
+    ).where("landed_at >= first").drop("first")
 
 
 def store_prices(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    priced = batch.where(F.col("id").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
-    rows = priced.select(*OBSERVED).distinct().persist()
-    try:
-        stored = read_batches(spark, out_dir, PRICES, before=batch_id)
-        write_batch(with_previous_price(rows, stored), out_dir, batch_id)
-    finally:
-        rows.unpersist()
+    stored = read_batches(spark, out_dir, PRICES, before=batch_id)
+    write_batch(with_previous_price(observed_prices(batch), stored), out_dir, batch_id)
 
 
 def start_price_changes(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 1):
-    stream = read_stream(spark, source_dir, PRODUCT_RECORDS, files_per_batch)
+    # Chosen before the batches are made, so that the products' other columns are never read.
+    stream = observed_prices(read_stream(spark, source_dir, PRODUCT_RECORDS, files_per_batch))
     return start_batches(stream, lambda df, bid: store_prices(spark, df, bid, out_dir), checkpoint_dir)
 
 
