@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.own_columns import OWN, give_back, set_aside
+from strata.llm.own_columns import give_back, set_aside
 from strata.llm.trigrams import Query, trigram_query, trigrams_of
 from strata.llm.words import LOWER, pieces
 
@@ -117,21 +117,18 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """`documents` with every secret in `text` replaced by `mark` and `n_chars` brought up to date;
     overlapping secrets are replaced as one. Other columns stay, whatever their names."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for row, spans in enumerate(batch.column("secrets").to_pylist()):
-                kept, last = [], 0
-                for span in spans:
-                    if span["start"] >= last:
-                        kept += [texts[row][last : span["start"]], mark]
-                    last = max(last, span["end"])
-                if spans:
-                    texts[row] = "".join(kept) + texts[row][last:]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column(OWN)], ["text", OWN])
-
-    aside = set_aside(documents, "text")
-    return give_back(find_secrets(aside).mapInArrow(cut, aside.schema), documents, new_text=True)
+    def between(start: F.Column, end: F.Column | None = None) -> F.Column:
+        return F.substring("text", (start + 1).cast("int"), F.length("text") if end is None else (end - start).cast("int"))
+
+    def replace(done: F.Column, span: F.Column) -> F.Column:
+        kept = F.when(span["start"] >= done["last"], F.concat(done["kept"], between(done["last"], span["start"]), F.lit(mark)))
+        return F.struct(kept.otherwise(done["kept"]).alias("kept"), F.greatest(done["last"], span["end"]).alias("last"))
+
+    # Cut by Spark itself: a second Python step would need a second worker beside each task's first.
+    start = F.struct(F.lit("").alias("kept"), F.lit(0).cast("long").alias("last"))
+    cut = F.aggregate("secrets", start, replace, lambda done: F.concat(done["kept"], between(done["last"])))
+    found = find_secrets(set_aside(documents, "text"))
+    return give_back(found.withColumn("text", F.when(F.size("secrets") > 0, cut).otherwise(F.col("text"))), documents, new_text=True)
 
 
 def span_text(spans: F.Column) -> F.Column:
