@@ -329,7 +329,8 @@ def link_documents(documents: DataFrame) -> DataFrame:
         found = linked_pairs(pairs, documents, sizes).checkpoint()
         links = found if links is None else links.unionByName(found)
         edges = links.select(F.col("a").alias("link"), F.explode(F.array("a", "b")).alias("node"))
-        components = connected_components(edges).withColumnRenamed("node", "doc_id")
+        known = None if components is None else components.withColumnRenamed("doc_id", "node")
+        components = connected_components(edges, known=known).withColumnRenamed("node", "doc_id")
     return copies.join(components.withColumnRenamed("doc_id", "head"), "head", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "head").alias("component_id")
     )

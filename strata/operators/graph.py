@@ -7,7 +7,7 @@ jump (a node takes its label's label) that shortens long chains. Both steps are
 aggregations, combined map-side, so a link shared by a huge number of nodes costs no single task
 its whole group; the pointer jump joins on labels with the popular labels salted. Each round's
 labels are checkpointed to the session's checkpoint folder, which keeps the plan and lineage short
-however many rounds the chains need. The loop stops when no label changes.
+however many rounds the chains need. The loop stops when no link changes a label.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from strata.operators.skew import hot_keys, salted_join
 
 
-def connected_components(edges: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", link: str = "link", known: DataFrame | None = None) -> DataFrame:
     """(node, component) for every node of `edges`; component is the smallest node id of the
-    node's connected component."""
+    node's connected component. `known` may have the components (node, component) of some of the
+    edges; then only what the others join takes further rounds."""
     edges = edges.select(F.col(node).alias("node"), F.col(link).alias("link")).where(
         F.col("node").isNotNull() & F.col("link").isNotNull()
     ).distinct().checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
+    if known is not None:
+        labels = labels.join(known, "node", "left").select("node", F.coalesce("component", "label").alias("label"))
+    labels = labels.checkpoint(eager=True)
     # Links shared by a large share of the nodes (one email used by many clients) are found once;
     # their edges are salted when the links' labels are sent back to the nodes.
     popular_links = hot_keys(edges, "link")
@@ -35,20 +39,17 @@ def connected_components(edges: DataFrame, node: str = "node", link: str = "link
             .groupBy("node").agg(F.min("label").alias("pulled"))
         )
         step = labels.join(pulled, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"), F.col("label").alias("old")
         ).checkpoint(eager=True)
+        # Where no link brings a smaller label, all nodes of a component have the same one.
+        if step.where("label != old").isEmpty():
+            return labels.withColumnRenamed("label", "component")
+        step = step.drop("old")
         targets = step.select(F.col("node").alias("label"), F.col("label").alias("jump"))
         # The step is stored, so finding the labels that it made popular does not evaluate it again.
-        jumped = salted_join(step, targets, "label", "left").select(
+        labels = salted_join(step, targets, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label")
         ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
 
 
 def linked_components(edges: DataFrame, node: str = "node", link: str = "link") -> DataFrame:

@@ -87,3 +87,18 @@ def test_links_of_a_single_node_stay_out_of_the_rounds(spark, monkeypatch):
     comps = linked_components(spark.createDataFrame(rows, "node string, link string"))
     assert {tuple(r) for r in comps.collect()} == {("a", "a"), ("b", "a")}
     assert seen[0].count() == 2
+
+
+def test_settled_components_take_no_further_rounds(spark, monkeypatch):
+    joined = []
+    join = graph.salted_join
+    monkeypatch.setattr(graph, "salted_join", lambda large, small, key, *a, **b: joined.append(key) or join(large, small, key, *a, **b))
+    # Made-up links: a, b and c share one, d and e another.
+    rows = [("a", "x"), ("b", "x"), ("c", "x"), ("d", "y"), ("e", "y")]
+    comps = connected_components(spark.createDataFrame(rows, "node string, link string"))
+    assert {tuple(r) for r in comps.collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "d")}
+    assert joined == ["link", "label", "link"]
+    more = spark.createDataFrame([*rows, ("f", "y")], "node string, link string")
+    assert {tuple(r) for r in connected_components(more, known=comps).collect()} == {*map(tuple, comps.collect()), ("f", "d")}
+    bridged = spark.createDataFrame([*rows, ("c", "z"), ("e", "z")], "node string, link string")
+    assert {r.component for r in connected_components(bridged, known=comps).collect()} == {"a"}
